@@ -119,3 +119,30 @@ def concat_lines(
             sep,
         ).alias(out),
     )
+
+
+def ordered_row_numbers(df: DataFrame, order_by: Sequence[Column], out: str = "rank") -> DataFrame:
+    """Number all rows 1..n in ``order_by`` order (which should end with a unique key).
+
+    The frame is range-partitioned and sorted, each row gets its offset inside its
+    partition, and the partitioned rows are checkpointed so that the per-partition counts
+    and the rows they number come from the same materialisation, even if a task is rerun.
+    Only one row per partition is ordered globally.
+    """
+    from tessella.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    n = _shuffle_partitions(df)
+    ranged = (
+        df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+        .withColumn("__p", F.spark_partition_id())
+        .withColumn("__i", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
+    ).checkpoint(eager=True)
+    counts = ranged.groupBy("__p").agg(F.count("*").alias("__c"))
+    w = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__p", F.coalesce(F.sum("__c").over(w), F.lit(0)).alias("__o"))
+    return (
+        ranged.join(F.broadcast(offsets), "__p")
+        .withColumn(out, F.col("__o") + F.col("__i") + F.lit(1))
+        .drop("__p", "__i", "__o")
+    )

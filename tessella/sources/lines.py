@@ -18,11 +18,13 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
     line across the files in path-name order.
 
     ``line_sep`` defaults to ``\\n`` so that a carriage return before it stays in the value.
+    Partition columns of a partitioned folder (``key=value`` sub-folders) are kept.
     """
+    text = spark.read.option("lineSep", line_sep).text(path)
+    extra = [c for c in text.columns if c != "value"]
     raw = (
-        spark.read.option("lineSep", line_sep).text(path)
-        .select(
-            "value",
+        text.select(
+            "value", *extra,
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_mono"),
@@ -35,7 +37,7 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
     )
     return (
         raw.join(offsets, ["_file", "_start"])
-        .select((F.col("_before") + F.col("_mono") - F.col("_first")).alias("line_id"), "value")
+        .select((F.col("_before") + F.col("_mono") - F.col("_first")).alias("line_id"), "value", *extra)
     )
 
 
