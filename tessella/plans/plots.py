@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.text import ASCII_WHITESPACE, clean_text, whitespace_terms, word_tokens
-from tessella.operators import relational, tfidf
+from tessella.operators import relational, sketches, tfidf
 from tessella.sources import delimited
 from tessella.sources.lines import read_lines
 from tessella.sources.tables import read_table
@@ -256,3 +256,26 @@ def plot_keywords(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 def top_document_frequency_terms(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     ranked = relational.top_k(plot_document_frequency(spark, base), k, [F.col("df").desc(), F.col("term").asc()])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "term", "df")
+
+
+def approx_frequent_terms(spark: SparkSession, base: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Terms in at least ``support`` of the plots, with document frequencies estimated by
+    per-partition Misra-Gries summaries in one pass over the (plot, distinct term) items.
+
+    Summaries undercount by at most (items / (k + 1)); with ``k = ceil(L / error)``, L the
+    mean number of distinct terms per plot (one scalar aggregate beforehand), that is
+    below ``error * N``.  Reporting estimates of at least ``(support - error) * N`` then
+    keeps every term with df >= support * N and no term with df < (support - error) * N.
+    """
+    import math
+
+    records = plot_records(spark, base)
+    per_doc = records_with_terms(records).select(F.array_distinct("terms").alias("terms"))
+    n_docs, n_items = per_doc.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    if not n_docs or not n_items:
+        return spark.createDataFrame([], "term string, df_estimate bigint")
+    k = math.ceil(n_items / (error * n_docs))
+    est = sketches.frequent_items(per_doc.select(F.explode("terms").alias("term")), "term", k)
+    return est.where(F.col("estimate") >= F.lit((support - error) * n_docs)).select(
+        F.col("item").alias("term"), F.col("estimate").cast("bigint").alias("df_estimate")
+    )

@@ -99,3 +99,32 @@ def test_search_plan_has_no_python_and_limits_groups(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
     assert F is not None
+
+
+def test_frequent_terms_bounds(spark, sf001):
+    exact = {r.term: r.df for r in plots.plot_document_frequency(spark, sf001).collect()}
+    n = plots.plot_records(spark, sf001).count()
+    got = {r.term: r.df_estimate for r in plots.approx_frequent_terms(spark, sf001).collect()}
+    for term, df in exact.items():
+        if df >= 0.01 * n:
+            assert term in got
+        if df < 0.009 * n:
+            assert term not in got
+    for term, est in got.items():
+        assert abs(est - exact[term]) <= 0.001 * n
+
+
+def test_misra_gries_bound_under_pruning(spark):
+    from tessella.operators import sketches
+
+    # Made-up skewed items: item i appears 200 // (i + 1) times, plus 3000 singletons.
+    items = [f"w{i}" for i in range(50) for _ in range(200 // (i + 1))] + [f"s{i}" for i in range(3000)]
+    df = spark.createDataFrame([(x,) for x in items], "term string").repartition(4)
+    k = 20
+    est = {r.item: r.estimate for r in sketches.frequent_items(df, "term", k).collect()}
+    total = len(items)
+    from collections import Counter
+
+    for item, f in Counter(items).items():
+        e = est.get(item, 0)
+        assert f - total / (k + 1) <= e <= f
