@@ -42,10 +42,14 @@ def whitespace_tokens(text) -> Column:
     return F.filter(parts, lambda t: t != F.lit(""))
 
 
+def is_stop_word(token) -> Column:
+    """Membership in the stop list; with this many literals Spark plans a hash-set lookup."""
+    return _col(token).isin(list(english_stop_words()))
+
+
 def remove_stop_words(tokens) -> Column:
     """Drop tokens found in the default English stop list; order and repeats are kept."""
-    stops = stop_word_array()
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stops, t))
+    return F.filter(_col(tokens), lambda t: ~is_stop_word(t))
 
 
 def whitespace_terms(text) -> Column:

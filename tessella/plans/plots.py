@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.functions.text import ASCII_WHITESPACE, clean_text, whitespace_terms, word_tokens
+from tessella.functions.text import (
+    ASCII_WHITESPACE, clean_text, is_stop_word, whitespace_terms, whitespace_tokens, word_tokens,
+)
 from tessella.operators import relational, sketches, tfidf
 from tessella.sources import delimited
 from tessella.sources.lines import read_lines
@@ -52,10 +54,14 @@ def single_term_queries(search_lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_titles(hits: DataFrame, metadata_lines: DataFrame) -> DataFrame:
+def attach_titles(hits: DataFrame, metadata_lines: DataFrame, bounded: bool = False) -> DataFrame:
     """Left-join titles onto hits by wiki id; only metadata lines of hit ids are parsed
-    and aggregated, and a missing title leaves the hit in place with a null title."""
-    hit_ids = relational.broadcast_if_small(hits.select("wiki_id").distinct())
+    and aggregated, and a missing title leaves the hit in place with a null title.
+
+    ``bounded`` says the hit list is already known to be small (k hits per counted query),
+    so it is broadcast without counting it -- counting would run the search twice."""
+    ids = hits.select("wiki_id").distinct()
+    hit_ids = F.broadcast(ids) if bounded else relational.broadcast_if_small(ids)
     wanted = delimited.movie_titles(metadata_lines, only_ids=hit_ids)
     return hits.join(wanted.select("wiki_id", "title"), "wiki_id", "left")
 
@@ -65,8 +71,12 @@ def term_search_frames(
 ) -> DataFrame:
     records = delimited.plot_records(plot_lines)
     queries = relational.broadcast_if_small(single_term_queries(search_lines))
-    wanted = queries.select("term").distinct()
-    exploded = records_with_terms(records).select("line_id", "wiki_id", F.explode("terms").alias("term"))
+    # Stop words and empty lines never match an index term, so they are removed from the
+    # (small) query side instead of checking every corpus token against the stop list.
+    wanted = queries.select("term").distinct().where((F.col("term") != "") & ~is_stop_word("term"))
+    exploded = records.select(
+        "line_id", "wiki_id", F.explode(whitespace_tokens(clean_text("summary"))).alias("term")
+    )
     postings = exploded.join(F.broadcast(wanted), "term", "left_semi")
     tf = postings.groupBy("line_id", "wiki_id", "term").agg(F.count("*").alias("tf"))
     idf = tfidf.log10_idf(tfidf.document_frequency(tf), corpus_size(records))
@@ -75,7 +85,7 @@ def term_search_frames(
     ranked = relational.top_k_per_group(
         hits, k, ["query_line_id"], [F.col("tfidf").desc(), F.col("line_id").asc()]
     )
-    return attach_titles(ranked, metadata_lines).select(
+    return attach_titles(ranked, metadata_lines, bounded=True).select(
         "query_line_id", "query", F.col("rank").cast("int").alias("rank"), "line_id", "wiki_id", "title", "tfidf"
     )
 
@@ -119,7 +129,7 @@ def cosine_search_frames(
         scores, k, ["query_line_id"], [F.round("score", 12).desc(), F.col("line_id").asc()]
     )
     with_ids = ranked.join(records.select("line_id", "wiki_id"), "line_id").join(queries, "query_line_id")
-    return attach_titles(with_ids, metadata_lines).select(
+    return attach_titles(with_ids, metadata_lines, bounded=True).select(
         "query_line_id", "query", F.col("rank").cast("int").alias("rank"), "line_id", "wiki_id", "title", "score"
     )
 
