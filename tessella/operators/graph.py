@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessella.session import checkpoint_dir
+from tessella.session import checkpoint_dir, materialize
 
 
 @dataclass
@@ -96,10 +96,11 @@ def _spread(labels: DataFrame, edges: DataFrame, how: str) -> DataFrame:
             edges.join(labels.withColumnRenamed("id", "src").withColumnRenamed("label", "l"), "src")
             .groupBy(F.col("dst").alias("id")).agg(agg("l").alias("m"))
         )
-        new = (
+        new = materialize(
             labels.join(incoming, "id", "left")
             .select("id", pick(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-            .repartition(n, "id").checkpoint(eager=True)
+            .repartition(n, "id"),
+            "scc-labels",
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).count()
         labels = new
