@@ -18,6 +18,7 @@ from tessella.functions.text import (
     ASCII_WHITESPACE, clean_text, is_stop_word, whitespace_terms, whitespace_tokens, word_tokens,
 )
 from tessella.operators import relational, sketches, tfidf
+from tessella.session import materialize
 from tessella.sources import delimited
 from tessella.sources.lines import read_lines
 from tessella.sources.tables import read_table
@@ -78,13 +79,15 @@ def term_search_frames(
         "line_id", "wiki_id", F.explode(whitespace_tokens(clean_text("summary"))).alias("term")
     )
     postings = exploded.join(F.broadcast(wanted), "term", "left_semi")
-    tf = postings.groupBy("line_id", "wiki_id", "term").agg(F.count("*").alias("tf"))
+    # The query-term postings feed both the term counts and the document frequencies;
+    # writing them once keeps the corpus from being tokenised twice.
+    tf = materialize(postings.groupBy("line_id", "wiki_id", "term").agg(F.count("*").alias("tf")), "term-postings")
     idf = tfidf.log10_idf(tfidf.document_frequency(tf), corpus_size(records))
     scored = tfidf.tfidf_index(tf, idf)
     hits = scored.join(queries, "term")
-    ranked = relational.top_k_per_group(
+    ranked = materialize(relational.top_k_per_group(
         hits, k, ["query_line_id"], [F.col("tfidf").desc(), F.col("line_id").asc()]
-    )
+    ), "term-hits")
     return attach_titles(ranked, metadata_lines, bounded=True).select(
         "query_line_id", "query", F.col("rank").cast("int").alias("rank"), "line_id", "wiki_id", "title", "tfidf"
     )
@@ -125,9 +128,9 @@ def cosine_search_frames(
     queries = relational.broadcast_if_small(multi_term_queries(search_lines))
     q_vectors = query_weights(queries, idf)
     scores = tfidf.cosine_scores(F.broadcast(q_vectors), doc_vectors, "query_line_id", "line_id")
-    ranked = relational.top_k_per_group(
+    ranked = materialize(relational.top_k_per_group(
         scores, k, ["query_line_id"], [F.round("score", 12).desc(), F.col("line_id").asc()]
-    )
+    ), "cosine-hits")
     with_ids = ranked.join(records.select("line_id", "wiki_id"), "line_id").join(queries, "query_line_id")
     return attach_titles(with_ids, metadata_lines, bounded=True).select(
         "query_line_id", "query", F.col("rank").cast("int").alias("rank"), "line_id", "wiki_id", "title", "score"
