@@ -34,7 +34,7 @@ def run_entity_counts(spark: SparkSession, lines_path: str, out_dir: str) -> Dat
     files in line order), count mentions, and write the ranked counts to
     ``<out_dir>/entity_counts`` (Parquet)."""
     lines = read_lines(spark, lines_path).withColumnRenamed("line_id", "line_no")
-    ranked_counts(mentions_from_lines(lines)).write.mode("overwrite").parquet(f"{out_dir}/entity_counts")
+    ranked_counts(mentions_from_lines(lines)).write.parquet(f"{out_dir}/entity_counts")
     return spark.read.parquet(f"{out_dir}/entity_counts")
 
 

@@ -76,7 +76,7 @@ def run_graph_metrics(spark: SparkSession, segments_csv: str, out_dir: str) -> D
     segments = typed_segments(read_csv(spark, segments_csv, header=True))
     parts = metrics_table(segments)
     for name, frame in parts.items():
-        frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        frame.write.parquet(f"{out_dir}/{name}")
     t = {name: spark.read.parquet(f"{out_dir}/{name}") for name in parts}
     combined = (
         t["vertices"].select("airport_id", "name")
@@ -90,7 +90,7 @@ def run_graph_metrics(spark: SparkSession, segments_csv: str, out_dir: str) -> D
             "pagerank", "component", "triangles",
         )
     )
-    combined.write.mode("overwrite").parquet(f"{out_dir}/airport_metrics")
+    combined.write.parquet(f"{out_dir}/airport_metrics")
     return spark.read.parquet(f"{out_dir}/airport_metrics")
 
 
@@ -143,7 +143,7 @@ def sampled_scc(spark: SparkSession, base: str, seed: int = SAMPLE_SEED, fractio
     segments = _segments(spark, base)
     kept = sampled_segment_edges(segments, seed, fraction)
     kept_path = scratch_path(spark, f"sampled-segments-seed{seed}")
-    kept.select("segment_id").write.mode("overwrite").parquet(kept_path)
+    kept.select("segment_id").write.parquet(kept_path)
     full = segment_graph(segments)
     sample = g.Graph(full.vertices, kept.select(F.col("origin_airport_id").alias("src"),
                                                 F.col("dest_airport_id").alias("dst")))

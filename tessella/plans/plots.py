@@ -143,9 +143,9 @@ def build_plot_index(spark: SparkSession, plot_path: str, out_dir: str) -> DataF
     """Whole indexing job: read the plot file as text lines, set unparsable lines aside in
     ``<out_dir>/rejects``, and write the term index to ``<out_dir>/index`` (Parquet)."""
     lines = read_lines(spark, plot_path)
-    delimited.plot_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    delimited.plot_rejects(lines).write.parquet(f"{out_dir}/rejects")
     index = term_index(delimited.plot_records(lines))
-    index.write.mode("overwrite").parquet(f"{out_dir}/index")
+    index.write.parquet(f"{out_dir}/index")
     return spark.read.parquet(f"{out_dir}/index")
 
 
@@ -162,7 +162,7 @@ def run_term_search(
         (F.col("line_id") + 1).cast("int").alias("line_no"), "value",
     )
     result = term_search_frames(plot_lines, meta_lines, search_lines, k)
-    result.write.mode("overwrite").parquet(f"{out_dir}/results")
+    result.write.parquet(f"{out_dir}/results")
     return spark.read.parquet(f"{out_dir}/results")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessella.functions.sampling import unit_hash
 from tessella.functions.text import whitespace_terms
 from tessella.operators import classify
-from tessella.session import checkpoint_dir
+from tessella.session import scratch_path
 from tessella.sources.csv import read_csv, write_csv
 from tessella.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def tune_and_save(corpus: DataFrame, model_dir: str, seed: int = SPLIT_SEED) ->
     split = with_split(corpus, seed)
     train = split.where(F.col("split") == "train").drop("split")
     model = classify.tune(train, ordered_labels(corpus), "text", "airline_sentiment", CV_SEED)
-    model.write().overwrite().save(model_dir)
+    model.write().save(model_dir)
     return model
 
 
@@ -110,18 +110,31 @@ def sentiment_logistic_regression(spark: SparkSession, base: str, seed: int = SP
     )
 
 
+_MODELS: dict[tuple[str, str, int], str] = {}
+
+
 def _model_dir(spark: SparkSession, base: str, seed: int) -> str:
-    key = hashlib.sha1(f"{os.path.abspath(base)}|{seed}".encode()).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/tessella/sentiment-model-{key}"
+    """A fresh folder under the shared scratch area for this application's model."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base), seed)
+    if key not in _MODELS:
+        tag = hashlib.sha1(f"{key[1]}|{seed}".encode()).hexdigest()[:12]
+        _MODELS[key] = scratch_path(spark, f"sentiment-model-{tag}")
+    return _MODELS[key]
 
 
 def tuned_model(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> tuple[CrossValidatorModel, str]:
-    """The tuned model for these tweets, fitted once and kept under the shared folder."""
+    """The tuned model for these tweets: fitted and saved once per application, then
+    loaded by every later query that needs it."""
     path = _model_dir(spark, base, seed)
-    try:
+    if _saved(spark, path):
         return CrossValidatorModel.load(path), path
-    except Exception:
-        return tune_and_save(tweet_corpus(spark, base), path, seed), path
+    return tune_and_save(tweet_corpus(spark, base), path, seed), path
+
+
+def _saved(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def sentiment_cross_validation(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -145,8 +158,12 @@ def sentiment_confusion_matrix(spark: SparkSession, base: str, seed: int = SPLIT
     """Counts of true against predicted class, written as CSV with a header to
     ``out_dir`` (a folder under the shared scratch area by default) and read back."""
     matrix = classify.confusion_counts(sentiment_predictions(spark, base, seed))
-    path = out_dir or f"{_model_dir(spark, base, seed)}-confusion"
-    write_csv(matrix.coalesce(1), path, header=True)
+    if out_dir:
+        write_csv(matrix.coalesce(1), out_dir, header=True)
+        path = out_dir
+    else:
+        path = scratch_path(spark, "sentiment-confusion")
+        write_csv(matrix.coalesce(1), path, header=True, mode="overwrite")
     return read_csv(spark, path, schema="label int, c0 bigint, c1 bigint, c2 bigint", header=True)
 
 

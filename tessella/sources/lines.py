@@ -47,5 +47,5 @@ def write_lines(df: DataFrame, path: str, order_by: str = "line_id", value: str
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
-        .select(value).write.mode("overwrite").option("lineSep", "\n").text(path)
+        .select(value).write.option("lineSep", "\n").text(path)
     )
