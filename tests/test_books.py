@@ -89,6 +89,7 @@ def _write_book(spark, tmp_path, rows):
 
 
 def test_worked_example_and_line_breaks(spark, tmp_path):
+    # Made-up book lines and names, for the test only.
     rows = [
         (0, 1, 1, "Anna Petrova met Boris in Kazan."),
         (1, 1, 2, "Then Boris left Kazan."),
@@ -109,6 +110,7 @@ def test_worked_example_and_line_breaks(spark, tmp_path):
 
 
 def test_entity_job_reads_text_lines(spark, tmp_path):
+    # Made-up book lines, for the test only.
     rows = [(0, 7, 1, "Anna Petrova met Boris in Kazan."), (1, 7, 2, "Then Boris left Kazan.\r")]
     lines = spark.createDataFrame(rows, "line_id bigint, book_id bigint, line_no bigint, value string")
     path = str(tmp_path / "book_text")

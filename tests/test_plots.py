@@ -43,7 +43,9 @@ def test_matches_sql(spark, query, sql, scale):
 
 
 def _example(spark, tmp_path):
-    """The four-plot worked example: plot 20 has no metadata, plot 40 only stop words."""
+    """The four-plot worked example: plot 20 has no metadata, plot 40 only stop words.
+
+    Plots, titles and queries are made up for the test."""
     plot_lines = [
         (0, "10\tThe spy, the spy and a war"),
         (1, "20\tWar  ends in love."),
