@@ -23,7 +23,10 @@ from tessella.session import materialize, ship_package
 
 BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
-_EARLIEST = np.uint64(0xD1B54A32D192ED03)
+FEW, AHEAD = 2000, 64
+"""When no more than FEW processes go on, AHEAD points of each are drawn at a time."""
+
+_STEP = np.uint64(0xD1B54A32D192ED03)
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -36,15 +39,18 @@ def _points(text, seed, weight, until) -> tuple[np.ndarray, ...]:
     low, high, block = 0.0, 1.0, 0
     while len(text):
         at, x, k = np.arange(len(text)), np.zeros(len(text)), 0
-        state = mix(seed ^ mix(np.full(1, block + 1, np.uint64)))
+        start = mix(seed ^ mix(np.full(1, block + 1, np.uint64)))
         while len(at):
-            state = mix(state + np.uint64(k))
-            x = x - np.log(_uniform(state)) / (high - low)
-            live = x <= until[text[at]]
-            at, x, state, k = at[live], x[live], state[live], k + 1
-            identity = mix(state ^ _EARLIEST)
-            inside = low + (high - low) * _uniform(mix(identity)) <= weight[at]
-            found.append((text[at][inside], x[inside], identity[inside]))
+            ahead = 1 if len(at) > FEW else AHEAD
+            state = mix(start[at, None] + np.arange(k + 1, k + ahead + 1, dtype=np.uint64) * _STEP)
+            times = -np.log(_uniform(state)) / (high - low)
+            times[:, 0] += x
+            times = np.cumsum(times, axis=1)
+            live = times <= until[text[at], None]
+            which, identity = at[np.nonzero(live)[0]], mix(state[live] ^ _STEP)
+            inside = low + (high - low) * _uniform(mix(identity)) <= weight[which]
+            found.append((text[which[inside]], times[live][inside], identity[inside]))
+            at, x, k = at[live[:, -1]], times[live[:, -1], -1], k + ahead
         more = weight > high
         text, seed, weight = text[more], seed[more], weight[more]
         low, high, block = high, 2 * high, block + 1
@@ -63,11 +69,11 @@ def signatures(texts: pa.Array, slots: int = BANDS * ROWS) -> tuple[np.ndarray,
         mine = open_[text]
         t, x, identity = _points(text[mine], seed[mine], counts[mine], until)
         cell = t * slots + (identity % np.uint64(slots)).astype(np.int64)
-        order = np.lexsort((identity, x, cell))
-        cell, first = np.unique(cell[order], return_index=True)
-        filled = np.bincount(cell // slots, minlength=len(texts)) == slots
-        keep = filled[cell // slots]
-        out.reshape(-1)[cell[keep]] = identity[order][first[keep]]
+        earliest = np.full(out.size, np.inf)
+        np.minimum.at(earliest, cell, x)
+        filled = np.isfinite(earliest).reshape(out.shape).all(axis=1)
+        won = (x == earliest[cell]) & filled[t]
+        out.reshape(-1)[cell[won]] = identity[won]
         open_ &= ~filled
         until = until * 2
     return out, total > 0

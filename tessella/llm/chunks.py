@@ -13,7 +13,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 from tessella.llm.words import text_bytes
 
 SPACE = "▁"
-KEPT = 400_000
+KEPT = 200_000
 """Chunks whose results a worker keeps; when full, it forgets them all and starts again."""
 
 

@@ -21,6 +21,10 @@ from tessella.llm.words import slices
 from tessella.session import ship_package
 
 
+DECODED_IDS = 1 << 18
+"""About as many ids are decoded at a time; a longer list is decoded on its own."""
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -157,7 +161,9 @@ def _encoded(model_path: str):
 
 def _decoded(model_path: str):
     def run(ids: pa.Array) -> pa.Array:
-        return decode_all(ids, model_path)
+        part = np.diff(ids.offsets.to_numpy(), prepend=0).cumsum()[1:] // DECODED_IDS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(ids)]
+        return pa.concat_arrays([decode_all(ids.slice(a, b - a), model_path) for a, b in zip(cuts, cuts[1:])])
 
     return run
 
