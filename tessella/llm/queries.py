@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bag_minhash, pieces
+from tessella.llm import bag_minhash, decontaminate, language, passages, pieces, warc
+from tessella.session import scratch_path
 from tessella.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -31,3 +32,34 @@ def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None =
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page into web archives, equal payloads once, and describe the records read back."""
+    path = scratch_path(spark, "archives")
+    pages = read_table(spark, folder, "pages").select(F.col("page_id").alias("id"), F.col("url").alias("target_uri"), F.col("html").cast("binary").alias("payload"))
+    warc.write_archives(warc.with_revisits(pages), path)
+    read = warc.read_archives(spark, path)
+    response = F.col("record_type") == "response"
+    return read.select(
+        warc.record_number("record_id").alias("page_id"), F.when(response, F.octet_length("payload").cast("bigint")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(response, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", warc.record_number("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by models that a quarter of the documents is held out from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.train(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def passages_repeated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document repeats from an earlier one."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontaminate.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
