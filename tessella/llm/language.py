@@ -233,7 +233,7 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
 
     The score is the share of the chosen language when those of all languages fall off
     exponentially with cross-entropy.  A text is accepted unless its cross-entropy exceeds the
-    highest of unseen labelled texts by a tenth, plus an allowance for short texts.  A null
+    highest of unseen labelled texts by a quarter, plus an allowance for short texts.  A null
     text or one without a letter is ``und`` with score 0, and not accepted; ties go to the
     first language by name.
     """
@@ -255,6 +255,6 @@ def _judged(scorer: Scorer, texts: pa.Array) -> pa.Array:
     best = found.argmin(axis=1)
     low = found[np.arange(len(best)), best]
     score = np.where(n > 0, 1 / np.exp(-SHARPNESS * (found - low[:, None])).sum(axis=1), 0.0)
-    accepted = (n > 0) & (low <= 1.1 * model.limits[best] + 4 / np.sqrt(np.maximum(n, 1)))
+    accepted = (n > 0) & (low <= 1.25 * model.limits[best] + 4 / np.sqrt(np.maximum(n, 1)))
     names = pa.array([*model.languages, UNKNOWN]).take(pa.array(np.where(n > 0, best, len(model.languages))))
     return pa.StructArray.from_arrays([names, pa.array(score), pa.array(accepted)], ["lang_pred", "score", "accepted"])

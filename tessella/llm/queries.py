@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bag_minhash, decontaminate, language, passages, pieces, warc
+from tessella.llm import bag_minhash, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, unigram, warc
 from tessella.session import scratch_path
 from tessella.sources.tables import read_table
 
@@ -63,3 +63,23 @@ def passages_repeated(spark: SparkSession, folder: str) -> DataFrame:
 def leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document holds."""
     return decontaminate.leaked_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Link count and component of every embedding."""
+    return cross_polytope.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def unigram_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token count of every document under a unigram vocabulary."""
+    return unigram.token_counts(read_table(spark, folder, "documents").select("doc_id", "text"), model_path or tokenizer_path()).drop("text")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and describe them as read back from the formatted windows."""
+    return chat.conversation_digests(chat.chat_windows(turns))
+
+
+def licensed_files(files: DataFrame) -> DataFrame:
+    """The license of every file by its own text or its nearest license file."""
+    return licenses.file_licenses(files, licenses.templates(files.sparkSession))
