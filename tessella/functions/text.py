@@ -58,5 +58,9 @@ def whitespace_terms(text) -> Column:
 
 
 def word_tokens(text) -> Column:
-    """Cosine-search tokenisation: lower-cased runs of two or more word characters."""
-    return F.regexp_extract_all(F.lower(F.coalesce(_col(text), F.lit(""))), F.lit(WORD_TOKEN), 0)
+    """Cosine-search tokenisation: lower-cased runs of two or more word characters.
+
+    Each character is lower-cased on its own: the two that ``lower`` treats by their
+    surroundings or turns into two characters are translated first."""
+    lowered = F.lower(F.translate(F.coalesce(_col(text), F.lit("")), "\u03a3\u0130", "\u03c3i"))
+    return F.regexp_extract_all(lowered, F.lit(WORD_TOKEN), 0)

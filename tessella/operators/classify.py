@@ -79,7 +79,12 @@ def probability_columns(scored: DataFrame) -> DataFrame:
 
 def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction",
                      n_columns: int = 3) -> DataFrame:
-    """``(label, c0..c{n-1})``: one row per class seen as a label or a prediction."""
+    """``(label, c0..c{n-1})``: one row per class seen as a label or a prediction.
+
+    A prediction without a column is an error, so no row is left out of the counts."""
+    known = F.col(prediction).isNull() | F.col(prediction).between(0, n_columns - 1)
+    pred = pred.withColumn(prediction, F.when(known, F.col(prediction)).otherwise(
+        F.raise_error(F.concat(F.lit("no column for class "), F.col(prediction).cast("string"))).cast("int")))
     counts = pred.groupBy(label, prediction).agg(F.count("*").alias("__n"))
     classes = pred.select(F.col(label).alias("label")).unionByName(pred.select(F.col(prediction).alias("label"))).distinct()
     wide = counts.groupBy(F.col(label).alias("label")).agg(

@@ -27,7 +27,7 @@ _LETTERS = "[\\p{L}\\p{M}]"
 _SPACE = "[\\p{IsWhite_Space}]"
 # One capitalised word: starts a letter run, opens with Lu/Lt, holds an Ll somewhere.
 CAPITALISED_WORD = f"(?<!{_LETTERS})[\\p{{Lu}}\\p{{Lt}}](?={_LETTERS}*\\p{{Ll}}){_LETTERS}*+"
-CANDIDATE = f"{CAPITALISED_WORD}(?:{_SPACE}+{CAPITALISED_WORD})*"
+CANDIDATE = f"{CAPITALISED_WORD}(?:{_SPACE}+{CAPITALISED_WORD})*+"
 
 MENTIONS_PER_BUCKET = 4096
 

@@ -13,22 +13,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
-
-    Above the bound the frame is returned unchanged and the planner picks a shuffled join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def quantile_buckets(df: DataFrame, key: str, out: str, n_buckets: int | None = None) -> DataFrame:
     """Add ``out``: a bucket number that never decreases as ``key`` grows.
 

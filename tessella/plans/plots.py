@@ -4,7 +4,7 @@ multi-term queries with titles.
 Term search ranks plots by ``tf * log10(N / df)`` on whitespace terms with stop words
 removed.  Cosine search ranks plots by the dot product of unit-length smoothed TF-IDF
 vectors on word tokens.  Both answer a whole query batch with one lazy plan: query terms
-are broadcast (after a size check), postings are restricted to them before any per-term
+are small tables that Spark broadcasts when they fit, postings are restricted to them before any per-term
 aggregation, top-k per query uses a per-partition group limit, and titles are looked up
 only for the hits.
 """
@@ -55,15 +55,10 @@ def single_term_queries(search_lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_titles(hits: DataFrame, metadata_lines: DataFrame, bounded: bool = False) -> DataFrame:
+def attach_titles(hits: DataFrame, metadata_lines: DataFrame) -> DataFrame:
     """Left-join titles onto hits by wiki id; only metadata lines of hit ids are parsed
-    and aggregated, and a missing title leaves the hit in place with a null title.
-
-    ``bounded`` says the hit list is already known to be small (k hits per counted query),
-    so it is broadcast without counting it -- counting would run the search twice."""
-    ids = hits.select("wiki_id").distinct()
-    hit_ids = F.broadcast(ids) if bounded else relational.broadcast_if_small(ids)
-    wanted = delimited.movie_titles(metadata_lines, only_ids=hit_ids)
+    and aggregated, and a missing title leaves the hit in place with a null title."""
+    wanted = delimited.movie_titles(metadata_lines, only_ids=hits.select("wiki_id").distinct())
     return hits.join(wanted.select("wiki_id", "title"), "wiki_id", "left")
 
 
@@ -71,14 +66,14 @@ def term_search_frames(
     plot_lines: DataFrame, metadata_lines: DataFrame, search_lines: DataFrame, k: int = TOP_K
 ) -> DataFrame:
     records = delimited.plot_records(plot_lines)
-    queries = relational.broadcast_if_small(single_term_queries(search_lines))
+    queries = single_term_queries(search_lines)
     # Stop words and empty lines never match an index term, so they are removed from the
     # (small) query side instead of checking every corpus token against the stop list.
     wanted = queries.select("term").distinct().where((F.col("term") != "") & ~is_stop_word("term"))
     exploded = records.select(
         "line_id", "wiki_id", F.explode(whitespace_tokens(clean_text("summary"))).alias("term")
     )
-    postings = exploded.join(F.broadcast(wanted), "term", "left_semi")
+    postings = exploded.join(wanted, "term", "left_semi")
     # The query-term postings feed both the term counts and the document frequencies;
     # writing them once keeps the corpus from being tokenised twice.
     tf = materialize(postings.groupBy("line_id", "wiki_id", "term").agg(F.count("*").alias("tf")), "term-postings")
@@ -88,7 +83,7 @@ def term_search_frames(
     ranked = materialize(relational.top_k_per_group(
         hits, k, ["query_line_id"], [F.col("tfidf").desc(), F.col("line_id").asc()]
     ), "term-hits")
-    return attach_titles(ranked, metadata_lines, bounded=True).select(
+    return attach_titles(ranked, metadata_lines).select(
         "query_line_id", "query", F.col("rank").cast("int").alias("rank"), "line_id", "wiki_id", "title", "tfidf"
     )
 
@@ -115,7 +110,7 @@ def query_weights(queries: DataFrame, idf: DataFrame) -> DataFrame:
     """Unit-length query vectors over known corpus terms; unknown tokens are dropped."""
     q_tf = tfidf.term_frequency(queries.select("query_line_id", word_tokens("query").alias("tokens")),
                                 ["query_line_id"], "tokens")
-    q_terms = relational.broadcast_if_small(q_tf.select("term").distinct())
+    q_terms = q_tf.select("term").distinct()
     known_idf = idf.join(q_terms, "term", "left_semi")
     return tfidf.unit_weights(q_tf, known_idf, ["query_line_id"])
 
@@ -125,14 +120,14 @@ def cosine_search_frames(
 ) -> DataFrame:
     records = delimited.plot_records(plot_lines)
     doc_vectors, idf = smoothed_vectors(records)
-    queries = relational.broadcast_if_small(multi_term_queries(search_lines))
+    queries = multi_term_queries(search_lines)
     q_vectors = query_weights(queries, idf)
-    scores = tfidf.cosine_scores(F.broadcast(q_vectors), doc_vectors, "query_line_id", "line_id")
+    scores = tfidf.cosine_scores(q_vectors, doc_vectors, "query_line_id", "line_id")
     ranked = materialize(relational.top_k_per_group(
         scores, k, ["query_line_id"], [F.round("score", 12).desc(), F.col("line_id").asc()]
     ), "cosine-hits")
     with_ids = ranked.join(records.select("line_id", "wiki_id"), "line_id").join(queries, "query_line_id")
-    return attach_titles(with_ids, metadata_lines, bounded=True).select(
+    return attach_titles(with_ids, metadata_lines).select(
         "query_line_id", "query", F.col("rank").cast("int").alias("rank"), "line_id", "wiki_id", "title", "score"
     )
 
@@ -253,7 +248,7 @@ def query_plot_cosine(spark: SparkSession, base: str) -> DataFrame:
     records = plot_records(spark, base)
     doc_vectors, idf = smoothed_vectors(records)
     q_vectors = query_weights(multi_term_queries(_search_lines(spark, base)), idf)
-    return tfidf.cosine_scores(relational.broadcast_if_small(q_vectors), doc_vectors, "query_line_id", "line_id")
+    return tfidf.cosine_scores(q_vectors, doc_vectors, "query_line_id", "line_id")
 
 
 def cosine_search(spark: SparkSession, base: str) -> DataFrame:

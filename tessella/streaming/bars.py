@@ -49,9 +49,11 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.trigger(processingTime=TRIGGER).start()
 
 
-def _finish(query: StreamingQuery, available_now: bool, timeout_s: int) -> None:
+def _finish(query: StreamingQuery, available_now: bool, timeout_s: int | None) -> None:
     if available_now:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             query.stop()
             raise TimeoutError(f"stream {query.name or query.id} did not drain its input in {timeout_s}s")
         if query.exception() is not None:
@@ -59,7 +61,7 @@ def _finish(query: StreamingQuery, available_now: bool, timeout_s: int) -> None:
 
 
 def run_trend_labelling(spark: SparkSession, in_dir: str, sink_dir: str, checkpoint: str,
-                        available_now: bool = True, timeout_s: int = 900) -> DataFrame | StreamingQuery:
+                        available_now: bool = True, timeout_s: int | None = None) -> DataFrame | StreamingQuery:
     """Label the bar files in ``in_dir`` and append them to ``sink_dir`` as headerless CSV.
 
     With ``available_now`` the call drains the folder and returns the whole sink as a
@@ -77,7 +79,7 @@ def run_trend_labelling(spark: SparkSession, in_dir: str, sink_dir: str, checkpo
 
 
 def run_rising_counts(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
-                      available_now: bool = True, timeout_s: int = 900) -> DataFrame | StreamingQuery:
+                      available_now: bool = True, timeout_s: int | None = None) -> DataFrame | StreamingQuery:
     """Running ``(name, bars, rising, not_rising, unlabelled)`` per ticker (null name is a
     group of its own), kept in streaming state; each batch overwrites its own snapshot
     folder ``<out_dir>/batch=<id>``."""
@@ -108,7 +110,7 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_distinct_bars(spark: SparkSession, in_dir: str, sink_dir: str, checkpoint: str,
-                      available_now: bool = True, timeout_s: int = 900) -> DataFrame | StreamingQuery:
+                      available_now: bool = True, timeout_s: int | None = None) -> DataFrame | StreamingQuery:
     """Append each distinct bar once, with the ``file_no`` of its first arrival.
 
     Input files carry ``file_no`` as their first column.  Without a watermark the seen

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from tessella.functions.stop_words import english_stop_words
+from tessella.operators.entities import extract_entities
 from tessella.plans import books, books_sql
 from tests.conftest import assert_same, data_root
 
@@ -118,3 +119,9 @@ def test_entity_job_reads_text_lines(spark, tmp_path):
         "lineSep", "\n").text(path)
     out = books.run_entity_counts(spark, path, str(tmp_path / "out")).orderBy("rank").collect()
     assert [(r.rank, r.entity, r.n) for r in out] == [(1, "Boris", 2), (2, "Kazan", 2), (3, "Anna Petrova", 1)]
+
+
+def test_very_long_run_of_names(spark):
+    text = " ".join(["Anna"] * 30_000)
+    found = extract_entities(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [r.entity for r in found] == [text]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tessella.functions.text import word_tokens
 from tessella.plans import plots, plots_sql
 from tests.conftest import assert_same
 
@@ -130,3 +131,8 @@ def test_misra_gries_bound_under_pruning(spark):
     for item, f in Counter(items).items():
         e = est.get(item, 0)
         assert f - total / (k + 1) <= e <= f
+
+
+def test_lower_case_is_per_character(spark):
+    rows = spark.createDataFrame([("\u039f\u0394\u039f\u03a3 \u0130ki",)], "t string")
+    assert rows.select(word_tokens("t")).first()[0] == ["\u03bf\u03b4\u03bf\u03c3", "iki"]

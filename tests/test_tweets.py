@@ -92,3 +92,11 @@ def test_csv_job_reads_quoted_multiline_text(spark, tmp_path):
     back = tweets.usable(spark.read.option("header", True).option("multiLine", True).option("escape", '"')
                          .schema(tweets.TWEET_SCHEMA).csv(str(tmp_path / "tweets")))
     assert back.count() == 59 and back.where("tweet_id = 0").first().text.startswith('@air late lost "ok",\n')
+
+
+def test_confusion_counts_every_class(spark):
+    rows = spark.createDataFrame([(0, 3), (3, 3), (1, 0)], "label int, prediction int")
+    got = {tuple(r) for r in classify.confusion_counts(rows, n_columns=4).collect()}
+    assert got == {(0, 0, 0, 0, 1), (1, 1, 0, 0, 0), (3, 0, 0, 0, 1)}
+    with pytest.raises(Exception, match="no column for class 3"):
+        classify.confusion_counts(rows, n_columns=3).collect()
