@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessella.llm.components import connected_components
+from tessella.llm.selection import named
 from tessella.llm.words import mix, shingles, slices, within, words
 from tessella.session import materialize, ship_package
 
@@ -117,46 +118,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     (whether it is that document).
 
     Groups are the connected components of verified links of at least ``similarity``.  Equal
-    texts are one class and are compared once.  In each band a class is compared with the
-    first class of its bucket, and those that differ from it too much are compared again among
-    themselves, so large buckets cost one comparison per member and round, not all pairs.
-    A null text or one without words stands alone.  Rows that repeat an id give one row, which
-    counts for one of their texts, the same in every run.
+    texts are one class and are compared once.  In each bucket the class that meets the most
+    others over all bands leads, which in a group of edited copies is the one that they come
+    from, and the rest are compared with it, so a bucket costs one comparison per member.
+    A null text or one without words stands alone.  Rows that repeat an id are one document
+    with several texts.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("digest"))
     signed = materialize(rows.mapInArrow(_sign, "id bigint, digest string, bands array<bigint>"), "signatures")
-    signed = signed.groupBy("id").agg(F.min(F.struct("digest", "bands")).alias("s")).select("id", "s.*")
     classes = signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("id").alias("head"), F.first("bands").alias("bands"))
-    buckets = classes.select("head", "digest", F.posexplode("bands").alias("band", "key"))
-    tried = materialize(_with_leads(buckets), "buckets")
-    wanted = tried.select(F.col("head").alias("id"), "digest").unionByName(
-        tried.select(F.col("lead").alias("id"), F.col("lead_digest").alias("digest"))).distinct()
-    texts = materialize(rows.join(wanted, ["id", "digest"]).dropDuplicates(["id"]).select("id", "text"), "texts")
-    links = None
-    while True:
-        pairs = tried.select(F.col("head").alias("a"), F.col("lead").alias("b")).distinct()
-        scored = materialize(
-            pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint, similarity double"), "scored")
-        good = scored.where(F.col("similarity") >= similarity).select("a", "b")
-        links = good if links is None else links.unionByName(good)
-        bad = scored.where(F.col("similarity") < similarity).select(F.col("a").alias("head"), F.col("b").alias("lead"))
-        if bad.isEmpty():
-            break
-        tried = materialize(_with_leads(tried.join(bad, ["head", "lead"]).select("head", "digest", "band", "key")), "buckets")
+    buckets = materialize(classes.select("head", F.posexplode("bands").alias("band", "key")), "buckets")
+    shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    met = materialize(buckets.join(shared, ["band", "key"]), "shared-buckets")
+    known = met.join(met.groupBy("head").agg(F.sum("n").alias("met")), "head")
+    leads = known.groupBy("band", "key").agg(F.max_by("head", F.struct("met", -F.col("head"))).alias("lead"))
+    pairs = materialize(met.join(leads, ["band", "key"]).where("head != lead").select(F.col("head").alias("a"), F.col("lead").alias("b")).distinct(), "pairs")
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
+    texts = named(rows.select("id", "text"), ids)
+    scored = (
+        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint, similarity double")
+    )
+    links = scored.where(F.col("similarity") >= similarity).select("a", "b")
     groups = connected_components(links, "a", "b")
     heads = signed.join(classes.select("digest", "head"), "digest", "left").select("id", F.coalesce("head", "id").alias("head"))
     return (
         heads.join(groups.withColumnRenamed("id", "head"), "head", "left")
-        .select("id", F.coalesce("component", "head").alias("cluster_id"))
+        .groupBy("id").agg(F.min(F.coalesce("component", "head")).alias("cluster_id"))
         .select(F.col("id").alias(id_col), "cluster_id", (F.col("id") == F.col("cluster_id")).alias("kept"))
     )
-
-
-def _with_leads(buckets: DataFrame) -> DataFrame:
-    """The members of each bucket of two or more, beside the first of them, its lead."""
-    first = buckets.groupBy("band", "key").agg(F.min(F.struct("head", "digest")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return buckets.join(first, ["band", "key"]).where("head != first.head").select(
-        "head", "digest", "band", "key", F.col("first.head").alias("lead"), F.col("first.digest").alias("lead_digest"))
