@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessella.llm.selection import named
 from tessella.session import materialize
 
 SHINGLE = 5
@@ -79,7 +80,8 @@ def leaked_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.col("n") - F.col("size")))
     windows = materialize(_exploded(rows, "id").join(anchors, "gram").select("id", start.alias("start"), "size").distinct(), "windows")
 
-    held = rows.join(windows.select("id").distinct(), "id").groupBy("id").agg(F.min("words").alias("words")).where(F.size("words") >= SHINGLE)
+    ids = materialize(windows.select("id").distinct(), "leak-ids")
+    held = named(rows, ids).groupBy("id").agg(F.min("words").alias("words")).where(F.size("words") >= SHINGLE)
     arrays = held.select("id", F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE), lambda i: _shingle("words", i)).alias("grams"))
     cut = arrays.join(windows, "id").select("id", "start", "size", F.explode(F.slice("grams", F.col("start") + 1, F.col("size"))).alias("gram"))
     cut = materialize(cut, "window-shingles")
