@@ -3,8 +3,8 @@
 A vector is rotated by random signs and Hadamard transforms, and hashed to the axis that it is
 closest to.  A table's bucket joins several hashes; besides its own bucket a vector enters
 those with one hash replaced by its second choice.  Vectors of a bucket are compared with one
-another in blocks, and each block returns link counts and one representative per connected
-group, never pairs.
+another, those of a large bucket in blocks and those of small ones many buckets at a time.
+Each comparison returns link counts and one representative per connected group, never pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from tessella.session import materialize, ship_package
 
 COSINE = 0.9
 BLOCK = 1024
+FEW = 16
+"""Buckets of so many vectors at most are compared together, larger ones one by one."""
+BIN_NUMBERS = 1 << 20
+"""Buckets that need no split are compared in bins of about so many vector components."""
 MISSED, HIT = 0.002, 0.65
 """Share of pairs just at the limit that all tables together may miss; chance that they agree in a hash, probes included."""
 
@@ -80,26 +84,43 @@ def _hashed(tables: int, hashes: int):
     return run
 
 
+def _near_pairs(x: np.ndarray, bucket: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of equal bucket with a cosine of ``cosine`` or more; rows are sorted by bucket."""
+    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+    sizes = np.diff(np.append(starts, len(bucket)))
+    run, few = np.repeat(np.arange(len(starts)), sizes), np.repeat(sizes <= FEW, sizes)
+    found = [np.zeros((2, 0), np.int64)]
+    for apart in range(1, min(FEW, len(bucket))):
+        at = np.flatnonzero(few[apart:] & (run[apart:] == run[:-apart]))
+        at = at[np.einsum("ij,ij->i", x[at], x[at + apart]) >= cosine]
+        found.append(np.stack([at, at + apart]))
+    for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW]):
+        part = x[start:start + size]
+        found.append(start + np.stack(np.nonzero(np.triu(part @ part.T >= cosine, 1))))
+    a, b = np.concatenate(found, axis=1)
+    return a, b
+
+
 def _linked(cosine: float, width: int):
     def run(table: pa.Table) -> pa.Table:
-        """Links inside a block, or between two blocks of a bucket that was split."""
-        ids, weight, side = (table[c].to_numpy() for c in ("id", "weight", "side"))
-        x = _unit(table["vector"].combine_chunks())
-        codes = np.stack(table["buckets"].to_numpy()).reshape(len(ids), -1, width)
-        at, here = table["place"][0].as_py() // width, table["bucket"][0].as_py()
-        near = x @ x.T >= cosine
-        np.fill_diagonal(near, False)
-        if side.min() != side.max():
-            near &= side[:, None] != side[None, :]
+        """Links inside the buckets of a bin, or in or between blocks of a bucket that was split."""
+        table = table.sort_by("bucket")
+        ids, weight, side, bucket, place = (table[c].to_numpy() for c in ("id", "weight", "side", "bucket", "place"))
+        a, b = _near_pairs(_unit(table["vector"].combine_chunks()), bucket, cosine)
+        if table["low"][0] != table["high"][0]:
+            across = side[a] != side[b]
+            a, b = a[across], b[across]
         root, before = ids.copy(), None
         while before is None or (root != before).any():
-            before = root
-            root = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
-        a, b = np.nonzero(np.triu(near))
-        for t in range(at + 1):  # a pair counts in the first bucket that it shares
+            before = root.copy()
+            np.minimum.at(root, a, before[b])
+            np.minimum.at(root, b, before[a])
+        codes = table["buckets"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1, width)
+        for t in range(int(place.max()) // width + 1):  # a pair counts in the first bucket that it shares
             both = codes[a, t][:, :, None] == codes[b, t][:, None, :]
             first = np.where(both, codes[a, t][:, :, None], np.iinfo(np.int64).max).min(axis=(1, 2))
-            keep = ~both.any(axis=(1, 2)) if t < at else first == here
+            at = place[a] // width
+            keep = (at < t) | np.where(at > t, ~both.any(axis=(1, 2)), first == bucket[a])
             a, b = a[keep], b[keep]
         links = np.bincount(a, weight[b], minlength=len(ids)) + np.bincount(b, weight[a], minlength=len(ids))
         some = (links > 0) | (root != ids)
@@ -129,13 +150,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     tables = math.ceil(math.log(MISSED) / math.log(1 - HIT**hashes))
     hashed = materialize(classes.mapInArrow(_hashed(tables, hashes), "id bigint, weight bigint, vector array<double>, buckets array<bigint>"), "hashed")
 
+    bins = math.ceil(max(count, 1) * tables * (hashes + 1) * (longest or 1) / BIN_NUMBERS)
     entries = hashed.select("id", F.posexplode("buckets").alias("place", "bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / BLOCK)
     met = entries.join(sizes, "bucket").withColumn("side", F.pmod(F.xxhash64("id"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    blocks = met.select("id", "place", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
+    blocks = met.select("id", "place", "bucket", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
+                        F.when(parts > 1, F.col("bucket")).otherwise(F.pmod("bucket", F.lit(bins))).alias("bin"))
     found = materialize(
-        blocks.join(hashed, "id").groupBy("bucket", "low", "high").applyInArrow(_linked(cosine, hashes + 1), "id bigint, links bigint, root bigint"), "links")
+        blocks.join(hashed, "id").groupBy("bin", "low", "high").applyInArrow(_linked(cosine, hashes + 1), "id bigint, links bigint, root bigint"), "links")
     groups = connected_components(found, "id", "root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     joined = classes.join(links, "id", "left").join(groups, "id", "left").select(
