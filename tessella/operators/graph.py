@@ -10,6 +10,7 @@ most one round; the only values brought to the driver are convergence counts.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,21 +39,25 @@ def out_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("out_degree"))
 
 
-def weighted_edges(edges: DataFrame) -> DataFrame:
-    """``(src, dst, w)``: parallel edges collapsed to a multiplicity."""
-    return edges.groupBy("src", "dst").agg(F.count("*").alias("w"))
+def weighted_edges(edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(src, dst, w)``: parallel edges collapsed to a multiplicity, or to the sum of a
+    ``weight`` column, of which only finite values above 0 count."""
+    if weight is None:
+        return edges.groupBy("src", "dst").agg(F.count("*").alias("w"))
+    return edges.where((F.col(weight) > 0) & (F.col(weight) < float("inf"))).groupBy("src", "dst").agg(F.sum(weight).alias("w"))
 
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def pagerank(graph: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(graph: Graph, reset: float = 0.15, iterations: int = 10, checkpoint_every: int = 5,
+             weight: str | None = None) -> DataFrame:
     """``(id, pagerank)``: fixed-iteration PageRank on the multigraph.
 
     Every rank starts at 1; each round ``r(v) = reset + (1 - reset) * sum r(u) * w / outdeg(u)``
     over edges ``u -> v`` (parallel edges through ``w``, self-loops included); vertices
-    without out-edges pass nothing on.  Ranks are finally scaled to sum to the vertex count.
+    without out-edges pass nothing on.  ``w`` sums the edge column ``weight`` where one is named.  Ranks are finally scaled to sum to the vertex count.
     The weighted edge list is partitioned by source once and checkpointed, so each round
     shuffles only vertex-sized data; ranks are checkpointed every ``checkpoint_every``
     rounds to keep the plan short.
@@ -60,7 +65,7 @@ def pagerank(graph: Graph, reset: float = 0.15, iterations: int = 10, checkpoint
     spark = graph.edges.sparkSession
     checkpoint_dir(spark)
     n = _partitions(graph.edges)
-    w = weighted_edges(graph.edges)
+    w = weighted_edges(graph.edges, weight)
     outdeg = w.groupBy("src").agg(F.sum("w").alias("outdeg"))
     coeff = (
         w.join(outdeg, "src").select("src", "dst", (F.col("w") / F.col("outdeg")).alias("c"))
@@ -108,54 +113,55 @@ def _spread(labels: DataFrame, edges: DataFrame, how: str) -> DataFrame:
             return labels
 
 
+def _cyclic_part(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vertices that lie on cycles or between them, and the edges among them: vertices without
+    an in-edge or without an out-edge are removed until none is left."""
+    count = ids.count()
+    while True:
+        edges = materialize(
+            edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"), "scc-edges")
+        ids = materialize(
+            edges.select(F.col("src").alias("id")).distinct()
+            .join(edges.select(F.col("dst").alias("id")), "id", "left_semi"), "scc-ids")
+        before, count = count, ids.count()
+        if count == before:
+            return ids, edges
+
+
 def strongly_connected_components(graph: Graph, max_rounds: int | None = None) -> DataFrame:
     """``(id, component)``: component = smallest vertex id among mutually reachable ones.
 
-    Each round removes vertices without in- or out-edges among the remaining ones (each is
-    its own component), colours every vertex with the smallest id that reaches it, then
-    walks backward from each colour's root inside its colour; the vertices reached form the
-    root's component and leave the graph (forward-backward colouring, Orzan 2004).  Rounds
-    run until every vertex has a component; ``max_rounds`` turns a runaway into an error
-    instead of a silently split component.
+    Vertices outside all cycles are trimmed first, each its own component, so a chain costs a
+    step per pair of vertices.  Each round then colours every vertex left with the smallest id
+    that reaches it and walks backward from each colour's root inside its colour; the vertices
+    reached form the root's component and leave the graph (forward-backward colouring, Orzan
+    2004).  Rounds run until every vertex has a component; ``max_rounds`` turns a runaway into
+    an error instead of a silently split component.
     """
-    spark = graph.edges.sparkSession
-    checkpoint_dir(spark)
-    n = _partitions(graph.edges)
-    edges = (
-        graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-        .repartition(n, "src").checkpoint(eager=True)
-    )
-    active = graph.ids.distinct().repartition(n, "id").checkpoint(eager=True)
-    done = None
+    edges = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    active = materialize(graph.ids.distinct(), "scc-ids")
+    parts = []
     rounds = 0
-    while active.count() > 0:
+    while True:
+        core, edges = _cyclic_part(active, edges)
+        parts.append(active.join(core, "id", "left_anti").select("id", F.col("id").alias("component")))
+        if core.isEmpty():
+            return functools.reduce(DataFrame.unionByName, parts)
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"strongly connected components did not converge in {max_rounds} rounds")
-        live = edges.join(active.withColumnRenamed("id", "src"), "src", "left_semi").join(
-            active.withColumnRenamed("id", "dst"), "dst", "left_semi"
-        ).checkpoint(eager=True)
-        has_in = live.select(F.col("dst").alias("id")).distinct()
-        has_out = live.select(F.col("src").alias("id")).distinct()
-        trimmed = active.join(has_in, "id", "left_anti").unionByName(active.join(has_out, "id", "left_anti")).distinct()
-        colours = _spread(active.withColumn("label", F.col("id")), live, "min")
+        colours = _spread(core.withColumn("label", F.col("id")), edges, "min")
         same = (
-            live.join(colours.withColumnRenamed("id", "src").withColumnRenamed("label", "cs"), "src")
+            edges.join(colours.withColumnRenamed("id", "src").withColumnRenamed("label", "cs"), "src")
             .join(colours.withColumnRenamed("id", "dst").withColumnRenamed("label", "cd"), "dst")
             .where(F.col("cs") == F.col("cd")).select(F.col("dst").alias("src"), F.col("src").alias("dst"))
         )
         seeds = colours.select("id", F.when(F.col("label") == F.col("id"), 1).otherwise(0).alias("label"))
-        reached = _spread(seeds, same, "max").where(F.col("label") == 1).select("id")
-        found = (
-            colours.join(reached, "id").select("id", F.col("label").alias("component"))
-            .unionByName(trimmed.select("id", F.col("id").alias("component")))
-            .groupBy("id").agg(F.min("component").alias("component"))
-        )
-        done = (found if done is None else done.unionByName(found)).repartition(n, "id").checkpoint(eager=True)
-        active = active.join(done, "id", "left_anti").repartition(n, "id").checkpoint(eager=True)
-    if done is None:
-        return graph.ids.select("id", F.col("id").alias("component")).limit(0)
-    return done
+        reached = _spread(seeds, materialize(same, "scc-coloured"), "max").where(F.col("label") == 1).select("id")
+        found = materialize(colours.join(reached, "id").select("id", F.col("label").alias("component")), "scc-found")
+        parts.append(found)
+        active = materialize(core.join(found, "id", "left_anti"), "scc-ids")
 
 
 def triangle_counts(graph: Graph) -> DataFrame:

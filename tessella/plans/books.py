@@ -29,6 +29,15 @@ def ranked_counts(mentions: DataFrame) -> DataFrame:
     return ranked.select("rank", "entity", "n")
 
 
+def listed_counts(mentions: DataFrame, names: DataFrame) -> DataFrame:
+    """``(rank, entity, n, n_books)`` of the mentions whose spelling is in ``names``, a table with
+    an ``entity`` column that may repeat names."""
+    counts = mentions.join(names.select("entity"), "entity", "left_semi").groupBy("book_id", "entity").agg(F.count("*").alias("n"))
+    counts = counts.groupBy("entity").agg(F.sum("n").alias("n"), F.count("*").alias("n_books"))
+    ranked = relational.ordered_row_numbers(counts, [F.col("n").desc(), F.col("entity").asc()])
+    return ranked.select("rank", "entity", "n", "n_books")
+
+
 def run_entity_counts(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Whole job: read book text files as lines (one ``book_id=<id>`` folder per book,
     files in line order), count mentions, and write the ranked counts to
@@ -54,6 +63,11 @@ def entity_counts_from_table(spark: SparkSession, base: str) -> DataFrame:
     return ranked_counts(entity_mentions(spark, base))
 
 
+def listed_entity_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions of the places that tweets name as their location."""
+    return listed_counts(entity_mentions(spark, base), read_table(spark, base, "tweets").select(F.col("tweet_location").alias("entity")))
+
+
 def top_entities_per_book(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     counts = entity_mentions(spark, base).groupBy("book_id", "entity").agg(F.count("*").alias("n"))
     ranked = relational.top_k_per_group(counts, k, ["book_id"], [F.col("n").desc(), F.col("entity").asc()])

@@ -124,6 +124,16 @@ def airport_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return g.pagerank(segment_graph(_segments(spark, base))).withColumnRenamed("id", "airport_id")
 
 
+def passenger_pagerank(segments: DataFrame) -> DataFrame:
+    """PageRank in which a route counts by its passengers instead of its segment records."""
+    edges = segments.select(F.col("origin_airport_id").alias("src"), F.col("dest_airport_id").alias("dst"), "passengers")
+    return g.pagerank(g.Graph(segment_graph(segments).vertices, edges), weight="passengers").withColumnRenamed("id", "airport_id")
+
+
+def airport_weighted_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return passenger_pagerank(_segments(spark, base))
+
+
 def top_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return _named_top(airport_pagerank(spark, base), airport_vertices(spark, base), "pagerank")
 
@@ -137,12 +147,14 @@ def sampled_segment_edges(segments: DataFrame, seed: int = SAMPLE_SEED, fraction
     return segments.where(bernoulli_keep(seed, fraction, "segment_id"))
 
 
-def sampled_scc(spark: SparkSession, base: str, seed: int = SAMPLE_SEED, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+def sampled_scc(spark: SparkSession, base: str, seed: int = SAMPLE_SEED, fraction: float = SAMPLE_FRACTION,
+                kept_dir: str | None = None) -> DataFrame:
     """Components using only a seeded Bernoulli sample of segment records; every airport
-    keeps a row.  The kept segment ids are written under the shared scratch folder."""
+    keeps a row.  The kept segment ids are written to ``kept_dir`` as Parquet, by default a new
+    folder under the shared scratch folder."""
     segments = _segments(spark, base)
     kept = sampled_segment_edges(segments, seed, fraction)
-    kept_path = scratch_path(spark, f"sampled-segments-seed{seed}")
+    kept_path = kept_dir or scratch_path(spark, f"sampled-segments-seed{seed}")
     kept.select("segment_id").write.parquet(kept_path)
     full = segment_graph(segments)
     sample = g.Graph(full.vertices, kept.select(F.col("origin_airport_id").alias("src"),

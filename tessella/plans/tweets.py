@@ -154,17 +154,13 @@ def sentiment_predictions(spark: SparkSession, base: str, seed: int = SPLIT_SEED
 
 
 def sentiment_confusion_matrix(spark: SparkSession, base: str, seed: int = SPLIT_SEED,
-                               out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
+                               out_dir: str | None = None) -> DataFrame:
     """Counts of true against predicted class, written as CSV with a header to
     ``out_dir`` (a folder under the shared scratch area by default) and read back.
-    An earlier result in ``out_dir`` is an error unless ``overwrite`` is set."""
+    An earlier result in ``out_dir`` is an error: what a caller's folder holds is never removed."""
     matrix = classify.confusion_counts(sentiment_predictions(spark, base, seed))
-    if out_dir:
-        write_csv(matrix.coalesce(1), out_dir, header=True, mode="overwrite" if overwrite else "errorifexists")
-        path = out_dir
-    else:
-        path = scratch_path(spark, "sentiment-confusion")
-        write_csv(matrix.coalesce(1), path, header=True, mode="overwrite")
+    path = out_dir or scratch_path(spark, "sentiment-confusion")
+    write_csv(matrix.coalesce(1), path, header=True)
     return read_csv(spark, path, schema="label int, c0 bigint, c1 bigint, c2 bigint", header=True)
 
 

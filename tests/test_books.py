@@ -125,3 +125,10 @@ def test_very_long_run_of_names(spark):
     text = " ".join(["Anna"] * 30_000)
     found = extract_entities(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [r.entity for r in found] == [text]
+
+
+def test_listed_names_only(spark):
+    # Made-up mentions and names.
+    mentions = spark.createDataFrame([(1, "Anna Kazan"), (1, "Kazan"), (2, "Kazan"), (2, "Omsk"), (2, "Then")], "book_id bigint, entity string")
+    names = spark.createDataFrame([("Kazan",), ("Kazan",), ("Omsk",), ("Perm",), (None,)], "entity string")
+    assert [tuple(r) for r in books.listed_counts(mentions, names).orderBy("rank").collect()] == [(1, "Kazan", 2, 2), (2, "Omsk", 1, 1)]

@@ -59,13 +59,29 @@ def test_worked_graph(spark):
     assert outd == {"A": 3, "B": 2, "C": 2, "D": 2, "E": 2}
 
 
-def test_scc_cap_raises_instead_of_splitting(spark):
-    n = 12
-    chain = [(i, i + 1) for i in range(n)] + [(n, 0)]
-    edges = spark.createDataFrame(chain, "src bigint, dst bigint")
-    vertices = spark.createDataFrame([(i,) for i in range(n + 1)], "id bigint")
-    comps = {r.component for r in g.strongly_connected_components(g.Graph(vertices, edges)).collect()}
-    assert comps == {0}
+def _graph(spark, pairs):
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    return g.Graph(spark.createDataFrame([(i,) for i in sorted({v for e in pairs for v in e})], "id bigint"), edges)
+
+
+def test_components_of_chain_and_cycle(spark):
+    chain = [(i, i + 1) for i in range(5)]
+    found = g.strongly_connected_components(_graph(spark, chain), max_rounds=0)
+    assert {r.id: r.component for r in found.collect()} == {i: i for i in range(6)}
+    cycle = _graph(spark, [*chain, (5, 0)])
+    assert {r.component for r in g.strongly_connected_components(cycle, max_rounds=1).collect()} == {0}
+    with pytest.raises(RuntimeError, match="did not converge"):
+        g.strongly_connected_components(cycle, max_rounds=0)
+
+
+def test_pagerank_by_passengers(spark):
+    # Made-up routes; null, negative and non-finite passenger numbers add nothing.
+    routes = [(1, 2, 30.0), (1, 3, 10.0), (2, 1, 20.0), (3, 1, 5.0), (3, 4, 5.0), (4, 1, None), (4, 2, -1.0), (4, 3, math.nan), (4, 4, math.inf)]
+    rows = [(a, str(a), None, b, str(b), None, n) for a, b, n in routes]
+    segments = spark.createDataFrame(
+        rows, "origin_airport_id bigint, origin string, origin_city_name string, dest_airport_id bigint, dest string, dest_city_name string, passengers double")
+    got = {r.airport_id: round(r.pagerank, 6) for r in flights.passenger_pagerank(segments).collect()}
+    assert got == {1: 1.565124, 2: 1.325799, 3: 0.609312, 4: 0.499765}
 
 
 def test_laws_and_sampling(spark, sf001):
