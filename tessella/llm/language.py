@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ SAMPLED_TEXTS = 2000
 """About so many labelled texts of each language are learned from, and a quarter as many more set the limits."""
 UNKNOWN = "und"
 SHARPNESS = 10.0
+WORDS_AT_A_TIME = 20_000
 
 _RUNS = re.compile(r"[^\W\d_]+")
 _PLACES = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
@@ -80,10 +81,27 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
-def fit(counts: dict[str, tuple[list[str], np.ndarray]]) -> Model:
-    """Models from the words of each language and their counts."""
-    languages = sorted(counts)
-    seen = {name: letters(counts[name][0]) for name in languages}
+def distinct_letters(words: list[str], counts: np.ndarray) -> tuple[Letters, np.ndarray]:
+    """One letter for each different longest n-gram, in the order of their hashes, and how often
+    it occurs.  Every shorter n-gram ends at one of these letters too."""
+    found, times = [], []
+    for a in range(0, len(words), WORDS_AT_A_TIME):
+        s = letters(words[a:a + WORDS_AT_A_TIME])
+        _, first, place = np.unique(s.grams[-1], return_index=True, return_inverse=True)
+        times.append(np.bincount(place, counts[a:a + WORDS_AT_A_TIME][s.word]))
+        found.append([x[first] for x in (*s.grams, *s.contexts)])
+    columns = [np.concatenate(x) for x in zip(*found)]
+    _, first, place = np.unique(columns[ORDER - 1], return_index=True, return_inverse=True)
+    columns = [x[first] for x in columns]
+    return Letters(columns[:ORDER], columns[ORDER:], first), np.bincount(place, np.concatenate(times))
+
+
+def fit(counts: Iterable[tuple[str, list[str], np.ndarray]]) -> Model:
+    """Models from the words of each language and their counts; languages come in order of name."""
+    seen, times = {}, {}
+    for name, words, n in counts:
+        seen[name], times[name] = distinct_letters(words, n)
+    languages = list(seen)
     unseen = -math.log(len(np.unique(np.concatenate([seen[n].grams[0] for n in languages]))) + 1)
     orders: list[Table] = []
     for k in range(ORDER):
@@ -91,7 +109,7 @@ def fit(counts: dict[str, tuple[list[str], np.ndarray]]) -> Model:
         for name in languages:
             s = seen[name]
             if k == ORDER - 1:
-                weight, part = counts[name][1][s.word], slice(None)
+                weight, part = times[name], slice(None)
             else:  # how many different letters come before the n-gram
                 _, part = np.unique(s.grams[k + 1], return_index=True)
                 weight = np.ones(len(part))
@@ -192,6 +210,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ["lang", "word", "n"])
 
 
+def _by_language(table: pa.Table) -> Iterator[tuple[str, list[str], np.ndarray]]:
+    if not table.num_rows:
+        raise ValueError("no text that has a language has a letter")
+    for name in sorted(pc.unique(table["lang"]).to_pylist()):
+        own = table.filter(pc.equal(table["lang"], name))
+        yield name, own["word"].to_pylist(), own["n"].to_numpy().astype(np.float64)
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sampled_texts: int = SAMPLED_TEXTS) -> Model:
     """Models of all languages in ``labelled``, from about ``sampled_texts`` texts of each.
 
@@ -206,15 +232,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         raise ValueError("no text has a language to learn from")
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(0.8, sampled_texts / n))]), F.col("lang"))
     counted = rows.where(F.col("draw") < share).select("lang", "text").mapInArrow(_count_words, "lang string, word string, n bigint")
-    table = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow()
-    counts = {}
-    for name in sorted(sizes):
-        own = table.filter(pc.equal(table["lang"], name))
-        if own.num_rows:
-            counts[name] = (own["word"].to_pylist(), own["n"].to_numpy().astype(np.float64))
-    if not counts:
-        raise ValueError("no text that has a language has a letter")
-    model = fit(counts)
+    model = fit(_by_language(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow()))
     held = rows.where((F.col("draw") >= share) & (F.col("draw") < 1.25 * share)).select("lang", "text")
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
