@@ -29,6 +29,7 @@ SAMPLED_TEXTS = 2000
 UNKNOWN = "und"
 SHARPNESS = 10.0
 WORDS_AT_A_TIME = 20_000
+"""Keeps the arrays that have a row for each letter small."""
 
 _RUNS = re.compile(r"[^\W\d_]+")
 _PLACES = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
@@ -153,10 +154,14 @@ def _log_chances(found: Letters, orders: list[Table], unseen: float, top: int, l
 
 def word_scores(model: Model, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Summed log probabilities of each word by language, and its letters with the word end."""
-    found = letters(words)
-    chance = _log_chances(found, model.orders, model.unseen, ORDER, len(model.languages))
-    sums = np.stack([np.bincount(found.word, chance[:, j], minlength=len(words)) for j in range(chance.shape[1])], axis=1)
-    return sums, np.bincount(found.word, minlength=len(words))
+    sums, sizes = np.zeros((len(words), len(model.languages))), np.zeros(len(words), np.int64)
+    for a in range(0, len(words), WORDS_AT_A_TIME):
+        found, part = letters(words[a:a + WORDS_AT_A_TIME]), slice(a, a + WORDS_AT_A_TIME)
+        chance = _log_chances(found, model.orders, model.unseen, ORDER, len(model.languages))
+        sizes[part] = np.bincount(found.word, minlength=len(sizes[part]))
+        for j in range(chance.shape[1]):
+            sums[part, j] = np.bincount(found.word, chance[:, j], minlength=len(sizes[part]))
+    return sums, sizes
 
 
 def _runs(chunk: str) -> list[str]:
