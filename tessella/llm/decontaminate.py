@@ -20,7 +20,7 @@ from tessella.session import materialize
 SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS, BITS = 20, 64
-"""At a similarity of 0.8, fingerprints differ in ten bits on average and in more than twenty about one of 3,000 pairs."""
+"""At a similarity of 0.8, fingerprints differ in ten bits on average, and in more than twenty for about one pair in 3,000."""
 BROADCAST_SHINGLES = 2_000_000
 """Distinct benchmark shingles, of under 50 bytes each, that are sent to all executors; more are joined by a shuffle."""
 
