@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessella.llm.components import connected_components
-from tessella.llm.selection import named
+from tessella.llm.selection import named, small
 from tessella.llm.words import mix, shingles, slices, within, words
 from tessella.session import materialize, ship_package
 
@@ -26,6 +26,9 @@ BANDS, ROWS = 24, 5
 SIMILARITY = 0.8
 FEW, AHEAD = 2000, 64
 """When no more than FEW processes go on, AHEAD points of each are drawn at a time."""
+BLOCK, BLOCK_BYTES = 512, 4 << 20
+"""A bucket whose members are all compared is split into blocks of about so many texts and bytes at most."""
+COLUMNS = 4096
 
 _STEP = np.uint64(0xD1B54A32D192ED03)
 
@@ -88,8 +91,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix((signed.reshape(-1, BANDS, ROWS) * places).sum(axis=2)).view(np.int64)[full]
             ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("digest"), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1)))],
-                ["id", "digest", "bands"])
+                [part.column("id"), part.column("digest"), part.column("size"), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1)))],
+                ["id", "digest", "size", "bands"])
 
 
 def overlap(a: pa.Array, b: pa.Array) -> np.ndarray:
@@ -113,6 +116,52 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(score)], ["a", "b", "similarity"])
 
 
+def similar_pairs(texts: pa.Array, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs of texts whose bags have at least this weighted Jaccard similarity.
+
+    Repeats of a shingle in one text are numbered, so bags become sets, and products of 0/1
+    matrices count what two sets have in common."""
+    rows, hashes = [], []
+    for part in slices(pa.record_batch([texts, pa.array(np.arange(len(texts)))], ["text", "row"]), "text"):
+        grams = shingles(words(part.column("text")))
+        rows.append(part.column("row").to_numpy()[grams.text])
+        hashes.append(grams.hashes)
+    rows, hashes = np.concatenate(rows), np.concatenate(hashes)
+    sizes = np.bincount(rows, minlength=len(texts))
+    order = np.lexsort((rows, hashes))
+    rows, hashes = rows[order], hashes[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
+    repeat = np.arange(len(rows)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    _, column, met = np.unique(mix(hashes + mix(repeat.astype(np.uint64))), return_inverse=True, return_counts=True)
+    shared = met[column] > 1
+    rows, column = rows[shared], (np.cumsum(met > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    common = np.zeros((len(texts), len(texts)))
+    for low in range(0, int((met > 1).sum()), COLUMNS):
+        at = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        has = np.zeros((len(texts), COLUMNS), np.float32)
+        has[rows[at], column[at] - low] = 1
+        common += has @ has.T
+    return np.nonzero(np.triu(common >= similarity * np.maximum(sizes[:, None] + sizes - common, 1), 1))
+
+
+def _linked(similarity: float):
+    def run(table: pa.Table) -> pa.Table:
+        """Each member of a block with the smallest id that links inside the block lead to."""
+        ids = table["id"].to_numpy()
+        a, b = similar_pairs(table["text"].combine_chunks(), similarity)
+        root, before = ids.copy(), None
+        while before is None or (root != before).any():
+            before = root.copy()
+            np.minimum.at(root, a, before[b])
+            np.minimum.at(root, b, before[a])
+        return pa.table({"a": ids[root != ids], "b": root[root != ids]})
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: its id, ``cluster_id`` (the smallest id of its group) and ``kept``
     (whether it is that document).
@@ -120,20 +169,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Groups are the connected components of verified links of at least ``similarity``.  Equal
     texts are one class and are compared once.  In each bucket the class that meets the most
     others over all bands leads, which in a group of edited copies is the one that they come
-    from, and the rest are compared with it, so a bucket costs one comparison per member.
+    from, and the rest are compared with it.  Where one of them does not link to the lead, as
+    among pages made from one form, all members of the bucket are compared with one another.
     A null text or one without words stands alone.  Rows that repeat an id are one document
     with several texts.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.md5(text_col).alias("digest"))
-    signed = materialize(rows.mapInArrow(_sign, "id bigint, digest string, bands array<bigint>"), "signatures")
-    classes = signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("id").alias("head"), F.first("bands").alias("bands"))
-    buckets = materialize(classes.select("head", F.posexplode("bands").alias("band", "key")), "buckets")
-    shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    sized = rows.withColumn("size", F.octet_length("text").cast("bigint"))
+    signed = materialize(sized.mapInArrow(_sign, "id bigint, digest string, size bigint, bands array<bigint>"), "signatures")
+    classes = signed.where(F.size("bands") > 0).groupBy("digest").agg(F.min("id").alias("head"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    buckets = materialize(classes.select("head", "size", F.posexplode("bands").alias("band", "key")), "buckets")
+    shared = buckets.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("size").alias("bytes")).where("n > 1")
     met = materialize(buckets.join(shared, ["band", "key"]), "shared-buckets")
     known = met.join(met.groupBy("head").agg(F.sum("n").alias("met")), "head")
     leads = known.groupBy("band", "key").agg(F.max_by("head", F.struct("met", -F.col("head"))).alias("lead"))
-    pairs = materialize(met.join(leads, ["band", "key"]).where("head != lead").select(F.col("head").alias("a"), F.col("lead").alias("b")).distinct(), "pairs")
+    led = materialize(met.join(leads, ["band", "key"]).select("band", "key", "n", "bytes", F.col("head").alias("a"), F.col("lead").alias("b")), "led-buckets")
+    pairs = materialize(led.where("a != b").select("a", "b").distinct(), "pairs")
     ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
     texts = named(rows.select("id", "text"), ids)
     scored = (
@@ -141,8 +193,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a bigint, b bigint, similarity double")
     )
-    links = scored.where(F.col("similarity") >= similarity).select("a", "b")
-    groups = connected_components(links, "a", "b")
+    links = materialize(scored.where(F.col("similarity") >= similarity).select("a", "b").distinct(), "lead-links")
+    mixed = led.where("n > 2 and a != b").join(links, ["a", "b"], "left_anti").select("band", "key").distinct()
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("bytes") / BLOCK_BYTES))
+    split = led.join(mixed, ["band", "key"]).withColumn("side", F.pmod(F.xxhash64("a"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    blocks = materialize(
+        split.where((parts == 1) | (F.col("side") != F.col("other")))
+        .select(F.col("a").alias("id"), F.xxhash64("band", "key", F.least("side", "other"), F.greatest("side", "other")).alias("block")), "blocks")
+    rest = rows.select("id", "text").join(small(blocks), "id").groupBy("block").applyInArrow(_linked(similarity), "a bigint, b bigint")
+    groups = connected_components(links.unionByName(rest), "a", "b")
     heads = signed.join(classes.select("digest", "head"), "digest", "left").select("id", F.coalesce("head", "id").alias("head"))
     return (
         heads.join(groups.withColumnRenamed("id", "head"), "head", "left")

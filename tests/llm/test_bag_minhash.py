@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from tessella.llm.bag_minhash import near_duplicates, overlap, signatures
+from tessella.llm import bag_minhash
+from tessella.llm.bag_minhash import near_duplicates, overlap, signatures, similar_pairs
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -62,5 +64,28 @@ def test_groups(spark):
     assert got == root
 
 
+def test_similar_pairs_match_their_definition():
+    rng = random.Random(3)
+    base = " ".join(rng.choices("abc", k=90)) + " same" * 30
+    texts = [_edited(rng, base, n) for n in (0, 1, 2, 3, 4, 6, 9)] + ["", "one two", "one two", None]
+    wanted = {(i, j) for j in range(10) for i in range(j) if _similarity(texts[i], texts[j]) >= 0.8}
+    assert set(zip(*(x.tolist() for x in similar_pairs(pa.array(texts), 0.8)))) == wanted
+
+
+@pytest.mark.parametrize("block", [bag_minhash.BLOCK, 20])
+def test_copies_among_pages_of_one_form(spark, monkeypatch, block):
+    """Pages of one form have a similarity of 0.78, and two copies of a page one of 0.84."""
+    monkeypatch.setattr(bag_minhash, "BLOCK", block)
+    rng = random.Random(5)
+    form, rows = [str(rng.randrange(10**6)) for _ in range(400)], []
+    for page in range(80):
+        both = {at: f"{page}-{at}" for at in (20, 60, 100)}
+        for copy in range(2):
+            own = {at: f"{page}-{at}-{copy}" for at in range(140, 400, 40)}
+            rows.append((2 * page + copy, " ".join((both | own).get(i, w) for i, w in enumerate(form)), "x"))
+    got = {r.doc_id: r.cluster_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: i - i % 2 for i in range(160)}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
