@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bag_minhash, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, unigram, warc
+from tessella.llm import bag_minhash, byte_pairs, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, unigram, warc
 from tessella.session import scratch_path
 from tessella.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_path(name: str = PIECE_MODEL) -> str:
@@ -34,6 +37,21 @@ def piece_round_trip(spark: SparkSession, folder: str, model_path: str | None =
         F.sha2("text", 256).alias("decoded_sha256"))
 
 
+def _id_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each list of ids as little-endian 32-bit numbers."""
+    ends, flat = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+    return pa.array([hashlib.sha256(flat[a:b].tobytes()).hexdigest() for a, b in zip(ends, ends[1:])], pa.string())
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """Token count of every document under byte-level BPE, and digests of its ids and of the bytes they decode to."""
+    path = ranks_path or tokenizer_path(BYTE_PAIR_RANKS)
+    ids = byte_pairs.encode(read_table(spark, folder, "documents"), path)
+    return byte_pairs.decode(ids, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.arrow_udf(_id_digest, "string")("ids").alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into web archives, equal payloads once, and describe the records read back."""
     path = scratch_path(spark, "archives")
