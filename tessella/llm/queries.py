@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bag_minhash, byte_pairs, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, unigram, warc
+from tessella.llm import bag_minhash, byte_pairs, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, resampling, unigram, warc
 from tessella.session import scratch_path
 from tessella.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, ranks_path: str | Non
         F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight as a sample of the benchmark's language, and the rank of those drawn."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page into web archives, equal payloads once, and describe the records read back."""
     path = scratch_path(spark, "archives")
