@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessella.llm import bag_minhash, byte_pairs, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, resampling, unigram, warc
+from tessella.llm import bag_minhash, byte_pairs, centroids, chat, cross_polytope, decontaminate, language, licenses, passages, pieces, resampling, unigram, warc
 from tessella.session import scratch_path
 from tessella.sources.tables import read_table
 
@@ -93,6 +93,11 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     return cross_polytope.near_vectors(read_table(spark, folder, "embeddings"))
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding of 64 components."""
+    return centroids.clusters(read_table(spark, folder, "embeddings"), 64)
+
+
 def unigram_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Token count of every document under a unigram vocabulary."""
     return unigram.token_counts(read_table(spark, folder, "documents").select("doc_id", "text"), model_path or tokenizer_path()).drop("text")
