@@ -62,3 +62,15 @@ SELECT feature, threshold, nl AS n_left, nr AS n_right,
   END AS gain
 FROM h
 """
+
+MONTHLY_BARS_SQL = """
+WITH bars AS (
+  SELECT DISTINCT date, open, high, low, close, volume, name, substr(date, 1, 7) AS month FROM price_bars WHERE name IS NOT NULL
+)
+SELECT name, month,
+       arg_min(open, (date, open)) FILTER (WHERE open IS NOT NULL AND NOT isnan(open)) AS open,
+       max(high) FILTER (WHERE NOT isnan(high)) AS high, min(low) FILTER (WHERE NOT isnan(low)) AS low,
+       arg_min(close, (-epoch(CAST(date AS DATE)), close)) FILTER (WHERE close IS NOT NULL AND NOT isnan(close)) AS close,
+       sum(volume) FILTER (WHERE NOT isnan(volume)) AS volume, count(*) AS n_bars
+FROM bars GROUP BY name, month
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessella.functions.text import (
     ASCII_WHITESPACE, clean_text, is_stop_word, whitespace_terms, whitespace_tokens, word_tokens,
 )
-from tessella.operators import relational, sketches, tfidf
+from tessella.operators import relational, similarity, sketches, tfidf
 from tessella.session import materialize
 from tessella.sources import delimited
 from tessella.sources.lines import read_lines
@@ -132,6 +132,21 @@ def cosine_search_frames(
     )
 
 
+def similar_movie_frames(plot_lines: DataFrame, metadata_lines: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` movies with the most similar plots for every movie, with both titles.  A movie's
+    plot is its first record; weights come from all records."""
+    records = delimited.plot_records(plot_lines)
+    vectors, _ = smoothed_vectors(records)
+    movies = records.groupBy("wiki_id").agg(F.min("line_id").alias("line_id"))
+    found = materialize(similarity.most_similar(vectors.join(movies, "line_id").select(F.col("wiki_id").alias("id"), "term", "weight"), k), "similar-movies")
+    titles = delimited.movie_titles(metadata_lines).select("wiki_id", "title")
+    return (
+        found.join(titles.withColumnRenamed("wiki_id", "id"), "id", "left")
+        .join(titles.select(F.col("wiki_id").alias("other"), F.col("title").alias("similar_title")), "other", "left")
+        .select(F.col("id").alias("wiki_id"), "title", F.col("rank").cast("int").alias("rank"), F.col("other").alias("similar_wiki_id"), "similar_title", "score")
+    )
+
+
 # ---------------------------------------------------------------- path-bound jobs
 
 def build_plot_index(spark: SparkSession, plot_path: str, out_dir: str) -> DataFrame:
@@ -255,6 +270,10 @@ def cosine_search(spark: SparkSession, base: str) -> DataFrame:
     return cosine_search_frames(_plot_lines(spark, base), _meta_lines(spark, base), _search_lines(spark, base))
 
 
+def similar_movies(spark: SparkSession, base: str) -> DataFrame:
+    return similar_movie_frames(_plot_lines(spark, base), _meta_lines(spark, base))
+
+
 def plot_keywords(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     index = plot_tfidf_index(spark, base)
     ranked = relational.top_k_per_group(index, k, ["line_id"], [F.col("tfidf").desc(), F.col("term").asc()])

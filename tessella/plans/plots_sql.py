@@ -154,3 +154,16 @@ TOP_DOCUMENT_FREQUENCY_TERMS_SQL = _BASE + """
 SELECT CAST(rank AS INTEGER) AS rank, term, df FROM (
   SELECT term, df, row_number() OVER (ORDER BY df DESC, term) AS rank FROM dfreq) WHERE rank <= 20
 """
+
+SIMILAR_MOVIES_SQL = _BASE + """
+, movie AS (SELECT wiki_id, min(line_id) AS line_id FROM records GROUP BY wiki_id),
+vec AS (SELECT m.wiki_id AS id, d.term, d.weight FROM dvec d JOIN movie m USING (line_id)),
+alike AS (
+  SELECT a.id, b.id AS other, round(sum(a.weight * b.weight), 9) AS score
+  FROM vec a JOIN vec b ON a.term = b.term AND a.id <> b.id GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC, other) AS rank FROM alike WHERE score > 0)
+SELECT r.id AS wiki_id, t.title, CAST(r.rank AS INTEGER) AS rank, r.other AS similar_wiki_id, o.title AS similar_title, r.score
+FROM ranked r LEFT JOIN titles t ON t.wiki_id = r.id LEFT JOIN titles o ON o.wiki_id = r.other
+WHERE r.rank <= 10
+"""

@@ -7,7 +7,10 @@
 * ``run_distinct_bars`` -- emit each distinct bar once, on first arrival; the set of bars
   already seen lives in the checkpoint, so a late copy is dropped however late it is.
 
-All three read with a declared schema and one file per trigger, keep their progress in a
+* ``run_monthly_bars`` -- monthly bars per ticker, kept up to date as files arrive: the
+  distinct bars of each month are state, so late and repeated deliveries correct their month.
+
+All read with a declared schema and one file per trigger, keep their progress in a
 checkpoint folder (a restart neither repeats nor loses a file), and either run on a
 processing-time trigger or drain the available files and stop.
 """
@@ -127,3 +130,54 @@ def run_distinct_bars(spark: SparkSession, in_dir: str, sink_dir: str, checkpoin
         return query
     _finish(query, available_now, timeout_s)
     return spark.read.schema(NUMBERED_BAR_SCHEMA).option("header", False).csv(sink_dir)
+
+
+def run_monthly_bars(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
+                     available_now: bool = True, timeout_s: int | None = None) -> DataFrame | StreamingQuery:
+    """Keep ``(name, month, open, high, low, close, volume, n_bars)`` up to date in ``out_dir``.
+
+    A month's state is the set of its distinct bars, which is small however often they are
+    delivered; it never expires, so a bar may come at any time.  Each file appends new versions
+    of only the months that it changes, and ``monthly_bars`` reads the newest version of each.
+    A batch that runs again after a failure appends equal versions.  Bars without a name are left out."""
+    bars = read_bar_stream(spark, in_dir).where("name is not null")
+    bar = F.struct("date", "open", "high", "low", "close", "volume")
+    months = bars.groupBy("name", F.substring("date", 1, 7).alias("month")).agg(F.collect_set(bar).alias("bars"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        summarised_months(batch).withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(out_dir)
+
+    writer = months.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    query = _start(writer, available_now)
+    if not available_now:
+        return query
+    _finish(query, available_now, timeout_s)
+    return monthly_bars(spark, out_dir)
+
+
+def summarised_months(months: DataFrame) -> DataFrame:
+    """Monthly values from each month's set of ``bars``; null and NaN values are skipped one by one.
+
+    ``open`` is that of the first day that has one and ``close`` that of the last; of several
+    bars on that day the lowest value counts."""
+    def values(column: str):
+        kept = F.filter("bars", lambda b: b[column].isNotNull() & ~F.isnan(b[column]))
+        return F.transform(kept, lambda b: F.struct(b["date"].alias("date"), b[column].alias("value")))
+
+    def value(found, column: str):
+        return F.transform(found, lambda b: b["value"]).alias(column)
+
+    last = F.array_max(F.transform(values("close"), lambda b: b["date"]))
+    return months.select(
+        "name", "month", F.array_min(values("open"))["value"].alias("open"), F.array_max(value(values("high"), "high")).alias("high"),
+        F.array_min(value(values("low"), "low")).alias("low"),
+        F.array_min(value(F.filter(values("close"), lambda b: b["date"] == last), "close")).alias("close"),
+        F.when(F.size(values("volume")) > 0, F.aggregate(F.array_sort(value(values("volume"), "volume")), F.lit(0.0), lambda a, v: a + v)).alias("volume"),
+        F.size("bars").cast("bigint").alias("n_bars"))
+
+
+def monthly_bars(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of every month that ``run_monthly_bars`` has written."""
+    columns = ["open", "high", "low", "close", "volume", "n_bars"]
+    newest = spark.read.parquet(out_dir).groupBy("name", "month").agg(F.max_by(F.struct(*columns), "version").alias("newest"))
+    return newest.select("name", "month", "newest.*")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessella.functions.text import word_tokens
+from tessella.operators import similarity
 from tessella.plans import plots, plots_sql
 from tests.conftest import assert_same
 
@@ -27,6 +31,7 @@ CASES = [
     (plots.query_vectors, plots_sql.QUERY_VECTORS_SQL),
     (plots.query_plot_cosine, plots_sql.QUERY_PLOT_COSINE_SQL),
     (plots.cosine_search, plots_sql.COSINE_SEARCH_SQL),
+    (plots.similar_movies, plots_sql.SIMILAR_MOVIES_SQL),
     (plots.plot_keywords, plots_sql.PLOT_KEYWORDS_SQL),
     (plots.top_document_frequency_terms, plots_sql.TOP_DOCUMENT_FREQUENCY_TERMS_SQL),
 ]
@@ -136,3 +141,22 @@ def test_misra_gries_bound_under_pruning(spark):
 def test_lower_case_is_per_character(spark):
     rows = spark.createDataFrame([("\u039f\u0394\u039f\u03a3 \u0130ki",)], "t string")
     assert rows.select(word_tokens("t")).first()[0] == ["\u03bf\u03b4\u03bf\u03c3", "iki"]
+
+
+def test_similar_documents_skip_common_terms(spark):
+    """Equal to comparing all pairs, though most pairs that share a term are never formed."""
+    rng = random.Random(1)
+    docs = {}
+    for i in range(300):  # made-up terms: t0 to t9 stand in nearly every document
+        terms = {f"t{n}": 1.0 for n in range(10)} | {f"g{i // 15}-{n}": rng.uniform(2, 9) for n in range(6)} | {f"x{rng.randrange(400)}": 3.0}
+        length = math.sqrt(sum(w * w for w in terms.values()))
+        docs[i] = {t: w / length for t, w in terms.items()}
+    docs[300] = {"alone": 1.0}
+    rows = spark.createDataFrame([(i, t, w) for i, d in docs.items() for t, w in d.items()], "id long, term string, weight double")
+    wanted = set()
+    for i, a in docs.items():
+        scores = [(-round(sum(w * b.get(t, 0.0) for t, w in a.items()), 9), j) for j, b in docs.items() if j != i]
+        wanted |= {(i, j, -s, n + 1) for n, (s, j) in enumerate(sorted(scores)[:5]) if s}
+    assert {(r.id, r.other, r.score, r["rank"]) for r in similarity.most_similar(rows, 5).collect()} == wanted
+    about = rows.groupBy("term").agg(F.count("*").alias("df"), F.max("weight").alias("heaviest"))
+    assert similarity.candidate_pairs(similarity.split_terms(rows.join(about, "term"), 5)).count() < 300 * 299 / 10
