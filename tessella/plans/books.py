@@ -20,7 +20,7 @@ def texts_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def mentions_from_lines(lines: DataFrame) -> DataFrame:
-    return entities.extract_entities(texts_from_lines(lines), key="book_id").select("book_id", "pos", "entity")
+    return entities.extract_entities_from_lines(lines, "book_id", "line_no").select("book_id", "pos", "entity")
 
 
 def ranked_counts(mentions: DataFrame) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessella.functions.stop_words import english_stop_words
-from tessella.operators.entities import extract_entities
+from tessella.operators import entities
+from tessella.operators.entities import extract_entities, extract_entities_from_lines
 from tessella.plans import books, books_sql
 from tests.conftest import assert_same, data_root
 
@@ -127,6 +130,20 @@ def test_very_long_run_of_names(spark):
     assert [r.entity for r in found] == [text]
 
 
+def test_names_over_line_breaks(spark, monkeypatch):
+    """Scanning lines in many small buckets equals scanning the joined text."""
+    monkeypatch.setattr(entities, "LINES_PER_BUCKET", 3)
+    rng = random.Random(7)  # made-up lines of names, stop words, blanks and other signs
+    parts = ["Anna", "Boris", "The", "And", "Ève", "went", "I", ".", "Mrs.", "\r", "\xa0", "X", "", " "]
+    rows = [(b, 5 * n + 2, " ".join(rng.choices(parts, weights=[6, 6, 4, 2, 2] + [1] * 9, k=rng.choice([0, 1, 1, 2, 5])))) for b in range(40) for n in range(40)]
+    rows += [(40, n, "Anna") for n in range(5000)]
+    lines = spark.createDataFrame(rows, "book_id long, line_no long, value string").repartition(5)
+    got = sorted(map(tuple, extract_entities_from_lines(lines, "book_id", "line_no").collect()))
+    texts = [" ".join(v for x, _, v in rows if x == b) for b in range(41)]
+    assert got == sorted((b, p, e) for b, t in enumerate(texts) for p, e in brute_mentions(t))
+    assert got == sorted(map(tuple, extract_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()))
+
+
 def test_listed_names_only(spark):
     # Made-up mentions and names.
     mentions = spark.createDataFrame([(1, "Anna Kazan"), (1, "Kazan"), (2, "Kazan"), (2, "Omsk"), (2, "Then")], "book_id bigint, entity string")
