@@ -104,13 +104,26 @@ def _parts(text: str) -> Iterator[str]:
     yield text[at:] if at else text
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they hold ``RUN_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= RUN_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _coded(ranks: dict[bytes, int], pattern: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each run of texts: their ids, the words of each as numbers, and the distinct
         words as lists of the ids of their bytes."""
         split, single = regex.compile(pattern), [ranks[bytes([b])] for b in range(256)]
-        for batch in batches:
-            for part in slices(batch, "text", size=RUN_BYTES):
+        for joined in _joined(batches):
+            for part in slices(joined, "text", size=RUN_BYTES):
                 known = defaultdict(count().__next__)
                 codes = [np.concatenate([np.fromiter(map(known.__getitem__, split.findall(p)), np.int32) for p in _parts(t or "")])
                          for t in part.column("text").to_pylist()]

@@ -9,13 +9,13 @@ is far higher than for labelled texts of the language that the models have not s
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ SHARPNESS = 10.0
 WORDS_AT_A_TIME = 20_000
 """Keeps the arrays that have a row for each letter small."""
 
-_RUNS = re.compile(r"[^\W\d_]+")
+_RUNS = regex.compile(r"\p{L}+")
 _PLACES = mix(np.arange(1, ORDER + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -51,6 +51,10 @@ class Model(NamedTuple):
     limits: np.ndarray
 
 
+NOTHING = Model([], [], 0.0, np.zeros(0))
+"""Learned where no text with a language has a letter: every text is of an unknown language."""
+
+
 class Letters(NamedTuple):
     """Hashes of the n-grams that end at each letter or word end, by order; word numbers."""
 
@@ -216,8 +220,6 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _by_language(table: pa.Table) -> Iterator[tuple[str, list[str], np.ndarray]]:
-    if not table.num_rows:
-        raise ValueError("no text that has a language has a letter")
     for name in sorted(pc.unique(table["lang"]).to_pylist()):
         own = table.filter(pc.equal(table["lang"], name))
         yield name, own["word"].to_pylist(), own["n"].to_numpy().astype(np.float64)
@@ -234,10 +236,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                            (F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / (1 << 30)).alias("draw")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no text has a language to learn from")
+        return NOTHING
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(0.8, sampled_texts / n))]), F.col("lang"))
     counted = rows.where(F.col("draw") < share).select("lang", "text").mapInArrow(_count_words, "lang string, word string, n bigint")
-    model = fit(_by_language(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow()))
+    words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).toArrow()
+    if not words.num_rows:
+        return NOTHING
+    model = fit(_by_language(words))
     held = rows.where((F.col("draw") >= share) & (F.col("draw") < 1.25 * share)).select("lang", "text")
     shared = labelled.sparkSession.sparkContext.broadcast(model)
 
@@ -274,6 +279,8 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
 
 
 def _judged(scorer: Scorer, texts: pa.Array) -> pa.Array:
+    if not scorer.model.languages:
+        return pa.array([{"lang_pred": UNKNOWN, "score": 0.0, "accepted": False}] * len(texts), pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_())]))
     model, (found, n) = scorer.model, scorer.entropies(texts)
     best = found.argmin(axis=1)
     low = found[np.arange(len(best)), best]

@@ -34,6 +34,8 @@ BATCH_BYTES = 4 << 20
 SHORTEST_REVISIT = 100
 MANIFEST = "_archives"
 
+ESCAPED = "X-Escaped-Fields"
+"""Names the fields in which this writer has escaped line breaks."""
 _FIELDS = {
     "WARC-Record-ID": "record_id", "WARC-Type": "record_type", "WARC-Target-URI": "target_uri", "WARC-Date": "date",
     "WARC-Refers-To": "refers_to", "WARC-Payload-Digest": "payload_digest",
@@ -60,7 +62,9 @@ def _record(row: dict, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if row["record_type"] == "revisit" else http + payload
     fields = {name: row[column] for name, column in _FIELDS.items()} | {"WARC-Date": row["date"] or date}
-    lines = [f"{k}: {str(v).replace('%', '%25').replace(chr(13), '%0D').replace(chr(10), '%0A')}" for k, v in fields.items() if v is not None]
+    broken = [k for k, v in fields.items() if v is not None and ("\r" in str(v) or "\n" in str(v))]
+    fields |= {k: fields[k].replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A") for k in broken}
+    lines = [f"{k}: {v}" for k, v in (fields | {ESCAPED: " ".join(broken) or None}).items() if v is not None]
     head = "\r\n".join(["WARC/1.1", *lines, "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"])
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -139,7 +143,7 @@ class WarcReader(DataSourceReader):
 
 
 def _header(file, buffer: bytearray) -> dict[str, str] | None:
-    """Read up to an empty line; what was read beyond it stays in ``buffer``."""
+    """Fields by name in small letters, up to an empty line; what was read beyond it stays in ``buffer``."""
     while (end := buffer.find(b"\r\n\r\n")) < 0:
         more = file.read(4096)
         if not more:
@@ -147,7 +151,7 @@ def _header(file, buffer: bytearray) -> dict[str, str] | None:
         buffer += more
     lines = bytes(buffer[:end]).decode("utf-8", "replace").split("\r\n")
     del buffer[:end + 4]
-    return dict(x.split(": ", 1) for x in lines[1:] if ": " in x)
+    return {name.strip().lower(): value.removeprefix(" ") for name, found, value in (x.partition(":") for x in lines[1:]) if found}
 
 
 def _records(file, wanted: list[tuple[str, frozenset]], payloads: bool) -> Iterator[dict]:
@@ -160,15 +164,18 @@ def _records(file, wanted: list[tuple[str, frozenset]], payloads: bool) -> Itera
             file.seek(n - here, 1)
 
     while (head := _header(file, buffer)) is not None:
-        left = int(head["Content-Length"])
-        row = {c: head[k].replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%") if k in head else None for k, c in _FIELDS.items()}
+        left = int(head["content-length"])
+        for k in head.get(ESCAPED.lower(), "").lower().split():
+            head[k] = head[k].replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+        row = {c: head.get(k.lower()) for k, c in _FIELDS.items()}
         row |= {"payload": None, "payload_bytes": None}
         if any(row[c] not in values for c, values in wanted):
             skip(left + 4)
             continue
-        if head.get("Content-Type", "").startswith("application/http") and left:
-            http, size = _http(file, buffer)
-            row["payload_bytes"] = int(http.get("Content-Length", left - size))
+        if head.get("content-type", "").lower().startswith("application/http") and left:
+            http, size = _http(file, buffer, left)
+            stated = http.get("content-length", "").strip()
+            row["payload_bytes"] = int(stated) if stated.isdecimal() else left - size
             left -= size
         if payloads and row["record_type"] != "revisit":
             if left > len(buffer):
@@ -180,13 +187,16 @@ def _records(file, wanted: list[tuple[str, frozenset]], payloads: bool) -> Itera
         yield row
 
 
-def _http(file, buffer: bytearray) -> tuple[dict[str, str], int]:
-    """The HTTP header of a record's block and its size."""
-    while (end := buffer.find(b"\r\n\r\n")) < 0:
-        more = file.read(4096)
+def _http(file, buffer: bytearray, left: int) -> tuple[dict[str, str], int]:
+    """The HTTP header of a record's block of ``left`` bytes, and its size.  A header that is cut off takes the whole block."""
+    while (end := buffer.find(b"\r\n\r\n", 0, left)) < 0 and len(buffer) < left:
+        more = file.read(min(4096, left - len(buffer)))
         if not more:
-            raise ValueError("a record ends inside its HTTP header")
+            break
         buffer += more
+    if end < 0:
+        del buffer[:left]
+        return {}, left
     return _header(file, buffer), end + 4
 
 

@@ -68,13 +68,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, *columns: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows with about ``size`` bytes of text at most, which keeps temporary arrays
-    small; a longer text is a run of its own."""
+    small; a longer text is a run of its own.  Memory that is no longer used then goes back to
+    the system, as workers live on for later stages."""
     lengths = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
     part = np.cumsum(lengths) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def words(texts: pa.Array) -> Words:

@@ -90,7 +90,15 @@ def test_other_scripts_are_rejected(spark):
 
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
-    with pytest.raises(ValueError):
-        train(none)
+    assert identify(none, train(none)).count() == 0
     model = train(spark.createDataFrame([(1, "kalo", "first", "x"), (2, "kalo mi", "first", "x")], SCHEMA))
     assert identify(none, model).count() == 0
+
+
+def test_signs_that_are_no_letters_and_nothing_to_learn_from(spark):
+    labelled = spark.createDataFrame([(i, "some words in a text", "en") for i in range(40)], "doc_id long, text string, lang string")
+    rows = spark.createDataFrame([(1, "½ ² Ⅷ 7 _"), (2, None), (3, "words")], "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in identify(rows, train(labelled)).collect()}
+    assert got == {1: "und", 2: "und", 3: "en"}
+    for nothing in (labelled.limit(0), spark.createDataFrame([(1, "12", "en")], labelled.schema)):
+        assert {(r.lang_pred, r.score, r.accepted) for r in identify(rows, train(nothing)).collect()} == {("und", 0.0, False)}

@@ -43,6 +43,17 @@ def test_compressed_archive(spark, archives, tmp_path):
     assert warc.read_archives(spark, str(tmp_path)).where("record_type = 'response'").count() == 5
 
 
+def test_archive_of_another_writer(spark, tmp_path):
+    """Percent signs stay, field names ignore case, and a cut-off HTTP header ends with its record."""
+    def record(uri, block):
+        return f"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID: <{uri}>\r\nWARC-Target-URI: {uri}\r\ncontent-type: application/http\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    blocks = {"http://h/?q=100%25": b"HTTP/1.1 200 OK\r\ncontent-length: 2\r\n\r\nab", "http://h/cut": b"HTTP/1.1 200 OK\r\nServer: x", "http://h/%0Alast": b"HTTP/1.1 200 OK\r\n\r\nabc"}
+    (tmp_path / "x.warc").write_bytes(b"".join(record(*x) for x in blocks.items()))
+    read = {r.target_uri: (r.record_type, r.payload_bytes, bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert read == {"http://h/?q=100%25": ("response", 2, b"ab"), "http://h/cut": ("response", 0, b""), "http://h/%0Alast": ("response", 3, b"abc")}
+
+
 def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "id long, target_uri string, payload binary")
     warc.write_archives(warc.with_revisits(pages), str(tmp_path / "none"))
