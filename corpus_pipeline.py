@@ -7,7 +7,7 @@ Null and empty texts leave at the first stage, rows without a ``doc_id`` at the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessella.llm import bag_minhash, decontaminate, language, passages, pieces
@@ -26,9 +26,12 @@ def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
+    """One document, that with the smallest id, of each group of near-duplicates.  Of rows that
+    repeat an id, the first in order of text and then of the other columns stays."""
     kept = bag_minhash.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    order = Window.partitionBy("doc_id").orderBy("text", *[c for c in docs.columns if c not in ("doc_id", "text")])
+    first = docs.join(kept, "doc_id", "left_semi").withColumn("__place", F.row_number().over(order)).where("__place = 1")
+    return first.select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,6 +48,10 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXT_ROWS = 1000
+"""So many rows with whole texts go to a Python worker at a time, instead of Spark's default of 10,000."""
+
 _SHIPPED: set[str] = set()
 
 
@@ -56,10 +60,14 @@ def ship_package(spark: SparkSession) -> None:
 
     The package is zipped once per SparkContext and registered with ``addPyFile``, which
     copies it to every executor; installing the package on the cluster or passing it with
-    ``--py-files`` works just as well and makes this a no-op apart from the zip.
+    ``--py-files`` works just as well and makes this a no-op apart from the zip.  Where the
+    session keeps Spark's default batch size, batches are made smaller, which bounds the memory
+    of executors and workers that handle long texts.
     """
     import zipfile
 
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, TEXT_ROWS)
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
