@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover, StringIndexerModel
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessella.functions.text import ASCII_WHITESPACE
+from tessella.session import materialize
 
 NUM_FEATURES_GRID = [10, 100, 1000]
 REG_PARAM_GRID = [0.1, 0.01]
@@ -49,17 +50,25 @@ def text_pipeline(labels: Sequence[str], text_col: str, label_col: str, num_feat
     return Pipeline(stages=[tokenizer, stops, hashing, indexer, lr]), hashing, lr
 
 
-def tune(train: DataFrame, labels: Sequence[str], text_col: str, label_col: str, seed: int,
-         parallelism: int = 2) -> CrossValidatorModel:
-    """Grid over hashed width and L2 penalty, scored by mean support-weighted F1 over
-    folds; the best point (first in grid order on a tie) is refitted on all rows."""
+def tune(train: DataFrame, labels: Sequence[str], text_col: str, label_col: str, fold_col: str,
+         parallelism: int = 2) -> tuple[PipelineModel, CrossValidatorModel]:
+    """Grid over hashed width and L2 penalty, scored by mean support-weighted F1 over the folds
+    that ``fold_col`` numbers from 0; the best point (first in grid order on a tie) is refitted
+    on all rows.
+
+    Texts are split into terms once, before the grid.  Returns the model that scores texts, and
+    the cross-validation with the metrics of the grid."""
     pipeline, hashing, lr = text_pipeline(labels, text_col, label_col)
+    tokenizer, stops, *fitted = pipeline.getStages()
+    wording = PipelineModel([tokenizer, stops])
+    terms = materialize(wording.transform(train).select(stops.getOutputCol(), label_col, fold_col), "training-terms")
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, NUM_FEATURES_GRID).addGrid(
         lr.regParam, REG_PARAM_GRID).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS,
-                        seed=seed, parallelism=parallelism)
-    return cv.fit(train)
+    cv = CrossValidator(estimator=Pipeline(stages=fitted), estimatorParamMaps=grid, evaluator=evaluator, numFolds=FOLDS,
+                        foldCol=fold_col, parallelism=parallelism)
+    found = cv.fit(terms)
+    return PipelineModel([*wording.stages, *found.bestModel.stages]), found
 
 
 def grid_table(spark, model: CrossValidatorModel) -> DataFrame:
@@ -73,8 +82,32 @@ def grid_table(spark, model: CrossValidatorModel) -> DataFrame:
 
 
 def probability_columns(scored: DataFrame) -> DataFrame:
+    """``probability`` as an array and ``prediction`` as its largest entry's place, the first of equals."""
     return scored.withColumn("probability", vector_to_array("probability")).withColumn(
-        "prediction", F.col("prediction").cast("int"))
+        "prediction", (F.array_position("probability", F.array_max("probability")) - 1).cast("int"))
+
+
+def class_names(model: PipelineModel) -> list[str]:
+    """The classes of a fitted text model, in the order of their probabilities."""
+    return next(list(stage.labels) for stage in model.stages if isinstance(stage, StringIndexerModel))
+
+
+def term_coefficients(model: PipelineModel, terms: DataFrame, term_col: str = "term") -> DataFrame:
+    """``terms`` with the hashed feature (``bucket``) of each term, and one row per class with the
+    feature's ``coefficient`` and its ``rank`` among the terms of that class (equal values share one).
+
+    Ranks are taken over features, whose number the model bounds, not over terms."""
+    hashing = next(stage for stage in model.stages if isinstance(stage, HashingTF))
+    one = HashingTF(inputCol="__term", outputCol="__feature", numFeatures=hashing.getNumFeatures())
+    placed = one.transform(terms.withColumn("__term", F.array(term_col)))
+    bucket = (F.array_position(vector_to_array("__feature"), F.lit(1.0)) - 1).cast("int")
+    hashed = materialize(placed.withColumn("bucket", bucket).drop("__term", "__feature"), "hashed-terms")
+    weights = model.stages[-1].coefficientMatrix.toArray()
+    cells = [(name, b, float(w)) for name, row in zip(class_names(model), weights) for b, w in enumerate(row)]
+    table = terms.sparkSession.createDataFrame(cells, "class string, bucket int, coefficient double")
+    order = Window.partitionBy("class").orderBy(F.col("coefficient").desc())
+    used = table.join(hashed.select("bucket").distinct(), "bucket").withColumn("rank", F.dense_rank().over(order))
+    return hashed.join(used, "bucket")
 
 
 def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "prediction",

@@ -1,23 +1,23 @@
 """Airline-tweet sentiment: usable-tweet corpus, a seeded 80/20 split, a hashed-term
 logistic regression tuned by 3-fold cross-validation over a 3 x 2 grid, held-out scores,
-confusion matrix and metrics, and model save/reload."""
+confusion matrix and metrics, and scoring of new tweets.
 
-from __future__ import annotations
+One job tunes the model and saves it to a folder; every query and job that scores tweets takes
+that folder and loads the model from it."""
 
-import hashlib
-import os
+from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessella.functions.sampling import unit_hash
 from tessella.functions.text import whitespace_terms
 from tessella.operators import classify
-from tessella.session import scratch_path
-from tessella.sources.csv import read_csv, write_csv
+from tessella.sources.csv import read_csv
+from tessella.sources.published import publish_csv, read_published_csv
 from tessella.sources.tables import read_table
 
 SPLIT_SEED = 11
@@ -50,21 +50,34 @@ def ordered_labels(corpus: DataFrame) -> list[str]:
             classify.label_index(corpus, "airline_sentiment").orderBy("label").collect()]
 
 
-def tune_and_save(corpus: DataFrame, model_dir: str, seed: int = SPLIT_SEED) -> CrossValidatorModel:
-    split = with_split(corpus, seed)
-    train = split.where(F.col("split") == "train").drop("split")
-    model = classify.tune(train, ordered_labels(corpus), "text", "airline_sentiment", CV_SEED)
-    model.write().save(model_dir)
-    return model
-
-
 def run_sentiment_tuning(spark: SparkSession, tweets_csv: str, model_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Whole job: read tweets as header CSV (quoted multi-line text), drop rows without
     text or label, split 80/20, tune over the grid, refit the best and save it to
-    ``model_dir``; returns the grid table."""
-    tweets = read_csv(spark, tweets_csv, schema=TWEET_SCHEMA, header=True, multi_line=True, escape='"')
-    model = tune_and_save(usable(tweets), model_dir, seed)
-    return classify.grid_table(spark, model)
+    ``model_dir``; returns the grid table.  Copies of a tweet fall into one fold."""
+    corpus = usable(read_csv(spark, tweets_csv, schema=TWEET_SCHEMA, header=True, multi_line=True, escape='"'))
+    fold = F.floor(unit_hash(CV_SEED, "tweet_id") * classify.FOLDS).cast("int")
+    train = with_split(corpus, seed).where("split = 'train'").withColumn("fold", fold)
+    model, grid = classify.tune(train, ordered_labels(corpus), "text", "airline_sentiment", "fold")
+    model.write().save(model_dir)
+    return classify.grid_table(spark, grid)
+
+
+def scored_tweets(tweets: DataFrame, model_dir: str) -> DataFrame:
+    """``(tweet_id, text, sentiment, probability)`` by the saved model; labels are not used.
+
+    Tweets without text are left out, empty text is scored, repeated rows stay."""
+    model = PipelineModel.load(model_dir)
+    scored = classify.probability_columns(model.transform(tweets.where("text is not null").select("tweet_id", "text")))
+    names = F.array(*[F.lit(name) for name in classify.class_names(model)])
+    return scored.select("tweet_id", "text", F.get(names, F.col("prediction")).alias("sentiment"), F.array_max("probability").alias("probability"))
+
+
+def run_tweet_scoring(spark: SparkSession, tweets_csv: str, model_dir: str, out_dir: str) -> DataFrame:
+    """Whole job: score a CSV file of new tweets (``tweet_id``, ``text``) with the model that
+    ``run_sentiment_tuning`` saved, and replace the result in ``out_dir``."""
+    tweets = read_csv(spark, tweets_csv, schema="tweet_id bigint, text string", header=True, multi_line=True, escape='"')
+    publish_csv(scored_tweets(tweets, model_dir), out_dir)
+    return read_published_csv(spark, out_dir, "tweet_id bigint, text string, sentiment string, probability double")
 
 
 # ---------------------------------------------------------------- table-bound queries
@@ -99,47 +112,24 @@ def tweet_hashed_features(spark: SparkSession, base: str, num_features: int = 10
     return hashed.select("tweet_id", F.lit(num_features).alias("num_features"), pairs.alias("terms"))
 
 
-def sentiment_logistic_regression(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
-    corpus = tweet_corpus(spark, base)
-    split = with_split(corpus, seed)
+def _single_model(corpus: DataFrame, seed: int) -> PipelineModel:
     pipeline, _, _ = classify.text_pipeline(ordered_labels(corpus), "text", "airline_sentiment", 1000, 0.01)
-    model = pipeline.fit(split.where(F.col("split") == "train"))
-    scored = classify.probability_columns(model.transform(split.where(F.col("split") == "test")))
+    return pipeline.fit(with_split(corpus, seed).where("split = 'train'"))
+
+
+def sentiment_logistic_regression(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
+    scored = classify.probability_columns(_single_model(tweet_corpus(spark, base), seed).transform(_test_rows(spark, base, seed)))
     return scored.select(
         "tweet_id", *[F.get(F.col("probability"), i).alias(f"p{i}") for i in range(3)], "prediction"
     )
 
 
-_MODELS: dict[tuple[str, str, int], str] = {}
-
-
-def _model_dir(spark: SparkSession, base: str, seed: int) -> str:
-    """A fresh folder under the shared scratch area for this application's model."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base), seed)
-    if key not in _MODELS:
-        tag = hashlib.sha1(f"{key[1]}|{seed}".encode()).hexdigest()[:12]
-        _MODELS[key] = scratch_path(spark, f"sentiment-model-{tag}")
-    return _MODELS[key]
-
-
-def tuned_model(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> tuple[CrossValidatorModel, str]:
-    """The tuned model for these tweets: fitted and saved once per application, then
-    loaded by every later query that needs it."""
-    path = _model_dir(spark, base, seed)
-    if _saved(spark, path):
-        return CrossValidatorModel.load(path), path
-    return tune_and_save(tweet_corpus(spark, base), path, seed), path
-
-
-def _saved(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def sentiment_cross_validation(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
-    model, _ = tuned_model(spark, base, seed)
-    return classify.grid_table(spark, model)
+def tweet_terms_by_class(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """How strongly the fitted model ties each term of the tweets to each class: the coefficient of
+    the hashed feature that the term shares, its rank within the class, and the tweets with the term."""
+    terms = tweet_tokens(spark, base).select(F.explode(F.array_distinct("tokens")).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    tied = classify.term_coefficients(_single_model(tweet_corpus(spark, base), seed), terms)
+    return tied.select(F.col("class").alias("airline_sentiment"), "term", "n", "bucket", "coefficient", "rank")
 
 
 def _test_rows(spark, base, seed):
@@ -147,33 +137,21 @@ def _test_rows(spark, base, seed):
     return with_split(corpus, seed).where(F.col("split") == "test").drop("split")
 
 
-def sentiment_predictions(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
-    model, _ = tuned_model(spark, base, seed)
-    scored = classify.probability_columns(model.transform(_test_rows(spark, base, seed)))
+def sentiment_predictions(spark: SparkSession, base: str, model_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Held-out tweets scored by the tuned model that ``model_dir`` holds."""
+    scored = classify.probability_columns(PipelineModel.load(model_dir).transform(_test_rows(spark, base, seed)))
     return scored.select("tweet_id", "text", "probability", "prediction", F.col("label").cast("int").alias("label"))
 
 
-def sentiment_confusion_matrix(spark: SparkSession, base: str, seed: int = SPLIT_SEED,
-                               out_dir: str | None = None) -> DataFrame:
-    """Counts of true against predicted class, written as CSV with a header to
-    ``out_dir`` (a folder under the shared scratch area by default) and read back.
-    An earlier result in ``out_dir`` is an error: what a caller's folder holds is never removed."""
-    matrix = classify.confusion_counts(sentiment_predictions(spark, base, seed))
-    path = out_dir or scratch_path(spark, "sentiment-confusion")
-    write_csv(matrix.coalesce(1), path, header=True)
-    return read_csv(spark, path, schema="label int, c0 bigint, c1 bigint, c2 bigint", header=True)
-
-
-def sentiment_test_metrics(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
-    return classify.accuracy_and_weighted_f1(sentiment_predictions(spark, base, seed))
+def sentiment_confusion_matrix(spark: SparkSession, base: str, model_dir: str, out_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Counts of true against predicted class; they replace the result in ``out_dir``, as CSV with a header."""
+    matrix = classify.confusion_counts(sentiment_predictions(spark, base, model_dir, seed))
+    publish_csv(matrix.coalesce(1), out_dir)
+    return read_published_csv(spark, out_dir, "label int, c0 bigint, c1 bigint, c2 bigint")
 
 
-def sentiment_model_reload(spark: SparkSession, base: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Load the saved model as a separate job would and score the test tweets."""
-    _, path = tuned_model(spark, base, seed)
-    reloaded = CrossValidatorModel.load(path)
-    scored = classify.probability_columns(reloaded.transform(_test_rows(spark, base, seed)))
-    return scored.select("tweet_id", "prediction", "probability")
+def sentiment_test_metrics(spark: SparkSession, base: str, model_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    return classify.accuracy_and_weighted_f1(sentiment_predictions(spark, base, model_dir, seed))
 
 
 def airline_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:

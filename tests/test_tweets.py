@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessella.operators import classify
 from tessella.plans import tweets, tweets_sql
+from tessella.sources.csv import write_csv
 from tests.conftest import assert_same, data_root
 
 CASES = [
@@ -57,24 +60,78 @@ def test_single_model_laws(spark, sf001):
     assert acc > majority
 
 
-def test_tuned_model_grid_metrics_and_reload(spark, sf001):
-    grid = tweets.sentiment_cross_validation(spark, sf001).collect()
+@pytest.fixture(scope="module")
+def tuned(spark, sf001, tmp_path_factory):
+    """The folder of a tuned model and its grid."""
+    work = tmp_path_factory.mktemp("sentiment")
+    write_csv(spark.read.parquet(f"{sf001}/tweets.parquet"), str(work / "tweets"))
+    return str(work / "model"), tweets.run_sentiment_tuning(spark, str(work / "tweets"), str(work / "model")).collect()
+
+
+def test_tuned_model_grid_and_metrics(spark, sf001, tuned, tmp_path):
+    model_dir, grid = tuned
     assert len(grid) == 6 and sum(r.chosen for r in grid) == 1
     best = max(r.mean_f1 for r in grid)
     assert [r for r in grid if r.chosen][0].mean_f1 == best
-    pred = tweets.sentiment_predictions(spark, sf001)
+    pred = tweets.sentiment_predictions(spark, sf001, model_dir)
     sums = pred.select(F.aggregate("probability", F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert sums.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
-    m = tweets.sentiment_test_metrics(spark, sf001).first()
-    cm = tweets.sentiment_confusion_matrix(spark, sf001).collect()
+    m = tweets.sentiment_test_metrics(spark, sf001, model_dir).first()
+    for _ in range(2):  # the second run replaces the result of the first
+        cm = tweets.sentiment_confusion_matrix(spark, sf001, model_dir, str(tmp_path / "matrix")).collect()
     assert sum(r.c0 + r.c1 + r.c2 for r in cm) == m.n == pred.count()
     diag = sum(getattr(r, f"c{r.label}") for r in cm if r.label <= 2)
     assert math.isclose(m.accuracy, diag / m.n, abs_tol=1e-9)
-    a = {r.tweet_id: (r.prediction, r.probability) for r in pred.collect()}
-    b = {r.tweet_id: (r.prediction, r.probability) for r in tweets.sentiment_model_reload(spark, sf001).collect()}
-    assert a.keys() == b.keys()
-    for k, (p, probs) in a.items():
-        assert b[k][0] == p and all(abs(x - y) <= 1e-12 for x, y in zip(probs, b[k][1]))
+
+
+def test_new_tweets_are_scored_by_the_saved_model(spark, sf001, tuned, tmp_path):
+    model_dir, _ = tuned
+    given = spark.read.parquet(f"{sf001}/tweets.parquet").select("tweet_id", "text")
+    # Made-up texts that a CSV file must keep as they are.
+    odd = [(-1, ""), (-2, None), (-3, ' "a",\r\nb\\ '), (-3, ' "a",\r\nb\\ '), (-4, "\U0001f600\n")]
+    write_csv(given.unionByName(spark.createDataFrame(odd, given.schema)), str(tmp_path / "new"))
+    write_csv(given.limit(3), str(tmp_path / "few"))
+    assert tweets.run_tweet_scoring(spark, str(tmp_path / "few"), model_dir, str(tmp_path / "out")).count() == 3
+    rows = tweets.run_tweet_scoring(spark, str(tmp_path / "new"), model_dir, str(tmp_path / "out")).collect()
+    want = [tuple(r) for r in given.where("text is not null").collect()] + [r for r in odd if r[1] is not None]
+    assert sorted((r.tweet_id, r.text) for r in rows) == sorted(want)
+    names = [r.airline_sentiment for r in tweets.sentiment_label_index(spark, sf001).orderBy("label").collect()]
+    found = {r.tweet_id: r for r in rows}
+    for p in tweets.sentiment_predictions(spark, sf001, model_dir).collect():
+        assert found[p.tweet_id].sentiment == names[p.prediction]
+        assert math.isclose(found[p.tweet_id].probability, max(p.probability), abs_tol=1e-9)
+
+
+def test_saved_model_gives_equal_scores_in_another_process(spark, sf001, tuned, tmp_path):
+    model_dir, _ = tuned
+    few = spark.read.parquet(f"{sf001}/tweets.parquet").where("text is not null").select("tweet_id", "text").limit(50)
+    few.write.parquet(str(tmp_path / "few"))
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from tessella.plans import tweets
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+tweets.scored_tweets(spark.read.parquet(sys.argv[1]), sys.argv[2]).write.parquet(sys.argv[3])
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(tweets_sql.__file__)))
+    env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")} | {"PYTHONPATH": os.path.dirname(root)}
+    subprocess.run([sys.executable, "-c", script, str(tmp_path / "few"), model_dir, str(tmp_path / "scored")], check=True, env=env, timeout=300)
+    here = tweets.scored_tweets(spark.read.parquet(str(tmp_path / "few")), model_dir).collect()
+    assert sorted(map(tuple, here)) == sorted(map(tuple, spark.read.parquet(str(tmp_path / "scored")).collect()))
+
+
+def test_term_coefficients_explain_the_probabilities(spark, sf001):
+    terms = tweets.tweet_terms_by_class(spark, sf001).collect()
+    names = [r.airline_sentiment for r in tweets.sentiment_label_index(spark, sf001).orderBy("label").collect()]
+    weight = {(r.airline_sentiment, r.term): r.coefficient for r in terms}
+    assert len(weight) == len(terms) and len({(r.term, r.n, r.bucket) for r in terms}) * len(names) == len(terms)
+    for name in names:
+        values = sorted({w for (c, _), w in weight.items() if c == name}, reverse=True)
+        assert all(r.rank == values.index(r.coefficient) + 1 for r in terms if r.airline_sentiment == name)
+    tokens = {r.tweet_id: r.tokens for r in tweets.tweet_tokens(spark, sf001).collect()}
+    rest = [math.log(r.p0 / r.p1) - sum(weight[names[0], t] - weight[names[1], t] for t in tokens[r.tweet_id])
+            for r in tweets.sentiment_logistic_regression(spark, sf001).collect()]
+    assert max(rest) - min(rest) < 1e-3
 
 
 def test_csv_job_reads_quoted_multiline_text(spark, tmp_path):
