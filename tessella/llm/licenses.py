@@ -1,8 +1,8 @@
 """Find the license of every file in a tree of paths.
 
-Statements that speak of a license are compared with license templates by the cosine of sparse
-TF-IDF vectors.  A file without a statement of its own inherits from the license file in its
-nearest ancestor folder.
+Whole license files, header blocks and single statements are compared with license templates by
+the cosine of sparse TF-IDF vectors.  A file without a license of its own inherits from the
+license file in its nearest ancestor folder.
 """
 
 from __future__ import annotations
@@ -10,72 +10,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessella.llm.license_texts import TEMPLATES
 from tessella.session import materialize
 
 SIMILARITY = 0.5
-CUE = r"(?i)licen[sc]|copyright|public domain|warrant"
+CUE = r"(?i)licen[sc]|copyright|public domain|warrant|redistribut|permission"
 LICENSE_FILE = r"(?i)^(un)?(licen[sc]e|copying|notice)([.-][^/]*)?$"
+BLANK_LINE = r"\n[ \t\r]*\n"
+WORD = r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"
 
-# Usual header statements of common licenses.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, subject to the copyright notice"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-]
 
-
-def templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(TEMPLATES, "license string, statement string")
+def templates(spark: SparkSession, folder: str | None = None) -> DataFrame:
+    """``(license, statement)``: the built-in templates and, with a ``folder``, one for each text
+    file in it, which holds a whole license and is named for it."""
+    known = spark.createDataFrame(TEMPLATES, "license string, statement string")
+    if folder is None:
+        return known
+    name = F.regexp_replace(F.substring_index(F.col("_metadata.file_path"), "/", -1), r"\.txt$", "")
+    return known.unionByName(spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("statement")))
 
 
 def _terms(rows: DataFrame, *keys: str) -> DataFrame:
     """How often each word and each pair of neighbouring words stands in a statement."""
-    words = F.regexp_extract_all(F.lower("statement"), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"))
+    words = F.regexp_extract_all(F.lower("statement"), F.lit(WORD))
     worded = rows.withColumn("words", words)
-    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return worded.select(*keys, F.explode(F.concat("words", pairs)).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("tf"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.greatest(F.size("words") - 1, F.lit(0))), lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b)))
+    terms = worded.select(*keys, F.explode(F.concat("words", pairs)).alias("term")).where("term is not null")
+    return terms.groupBy(*keys, "term").agg(F.count("*").alias("tf"))
 
 
 def matched_statements(statements: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
-    """``(statement, license, similarity)`` for distinct statements near enough to a template."""
-    ours = materialize(_terms(statements, "statement"), "statement-terms")
-    theirs = _terms(known, "license", "statement").withColumnRenamed("statement", "template")
-    every = ours.select("statement", "term").unionByName(theirs.select(F.col("template").alias("statement"), "term"))
-    total = every.select("statement").distinct().count()
-    weights = every.distinct().groupBy("term").agg((F.log(F.lit(total + 1.0) / (F.count("*") + 1)) + 1).alias("idf"))
+    """``(key, license, similarity)`` for the distinct statements ``(key, statement)`` that are near
+    enough to a template.
+
+    A term's weight is its count times ``ln((n + 1) / (df + 1)) + 1``, over all statements and templates."""
+    known = known.distinct().withColumn("template", F.sha2(F.concat_ws("\n", "license", "statement"), 256))
+    ours = materialize(_terms(statements, "key"), "statement-terms")
+    theirs = materialize(_terms(known, "license", "template"), "template-terms")
+    total = ours.select("key").distinct().count() + theirs.select("template").distinct().count()
+    counts = ours.select("term").unionByName(theirs.select("term")).groupBy("term").agg(F.count("*").alias("df"))
+    weights = counts.select("term", (F.log(F.lit(total + 1.0) / (F.col("df") + 1)) + 1).alias("idf"))
     a = ours.join(weights, "term").withColumn("w", F.col("tf") * F.col("idf"))
     b = theirs.join(weights, "term").withColumn("v", F.col("tf") * F.col("idf"))
-    lengths = a.groupBy("statement").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    others = b.groupBy("license", "template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
-    dots = a.join(b, "term").groupBy("statement", "license", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(lengths, "statement").join(others, ["license", "template"]).withColumn("similarity", F.col("dot") / (F.col("length") * F.col("other")))
-    best = scored.groupBy("statement").agg(F.min(F.struct((-F.round("similarity", 9)).alias("s"), "license")).alias("best"))
-    return best.select("statement", "best.license", (-F.col("best.s")).alias("similarity")).where(F.col("similarity") >= similarity)
+    lengths = a.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    others = b.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
+    dots = a.join(b, "term").groupBy("key", "license", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    scored = dots.join(lengths, "key").join(others, "template").withColumn("similarity", F.col("dot") / (F.col("length") * F.col("other")))
+    best = scored.groupBy("key").agg(F.min(F.struct((-F.round("similarity", 9)).alias("s"), "license")).alias("best"))
+    return best.select("key", "best.license", (-F.col("best.s")).alias("similarity")).where(F.col("similarity") >= similarity)
+
+
+def _statements(rows: DataFrame) -> DataFrame:
+    """``(path, key, statement)``: what each file says of its license.
+
+    These are the whole text of a license file and, in any file, each block between blank lines
+    and each single line that speaks of a license.  A commented header is one block, as
+    its empty lines still hold the comment sign."""
+    spoken = rows.where(F.col("text").rlike(CUE))
+    parts = F.array_distinct(F.concat(F.split("text", BLANK_LINE), F.split("text", "\n")))
+    found = spoken.select("path", F.explode(parts).alias("statement")).where(F.col("statement").rlike(CUE))
+    whole = rows.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE) & (F.col("text") != "")).select("path", F.col("text").alias("statement"))
+    trimmed = found.unionByName(whole).select("path", F.trim("statement").alias("statement"))
+    return trimmed.select("path", F.sha2("statement", 256).alias("key"), "statement")
 
 
 def file_licenses(files: DataFrame, known: DataFrame, path_col: str = "path", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per path: ``license``, ``similarity`` and ``from_path``, all null if none applies.
 
-    Every line of the whole text that speaks of a license is a statement.  The nearest template
-    decides, the first license by name of equals.  ``from_path`` is the file itself or the license file
+    The whole text of a license file, and every block and line of any file that speaks of a license,
+    are compared with the templates.  The nearest template decides, the first license by name
+    of equals.  ``from_path`` is the file itself or the license file
     that it inherits from; of several in a folder, the first by name.  Null and empty texts
     have no statement; rows that repeat a path count as one file; null paths are left out.
     """
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text")).where("path is not null")
-    lines = rows.where(F.col("text").rlike(CUE)).select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(CUE))
-    stated = materialize(lines.select("path", F.trim("line").alias("statement")).distinct(), "statements")
-    matched = matched_statements(stated.select("statement").distinct(), known, similarity)
-    own = materialize(stated.join(matched, "statement").groupBy("path").agg(
+    stated = materialize(_statements(rows), "statements")
+    matched = matched_statements(stated.select("key", "statement").dropDuplicates(["key"]), known, similarity)
+    own = materialize(stated.select("path", "key").join(matched, "key").groupBy("path").agg(
         F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best")).select("path", "best.license", (-F.col("best.s")).alias("similarity")), "own")
 
     folder, name = F.regexp_extract("path", r"^(.*/)?[^/]*$", 1), F.substring_index("path", "/", -1)
