@@ -55,31 +55,36 @@ def chat_windows(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     texts are escaped: ``unescape`` gives them back.
 
     A window keeps to ``budget`` tokens unless a single turn is longer than its share; such a
-    turn has a window of its own.  A system turn of over a quarter of the budget is not
-    repeated.  A null role or text is an empty one.  Turns go by number, null last, then by
+    turn has a window of its own.  A long system turn takes room from the history and the new
+    turns of its conversation; only one that fills the budget by itself is not repeated.  A null role or text is an empty one.  Turns go by number, null last, then by
     role and text; repeated rows are turns of their own.
     """
-    kept_system = budget // 4
-    cell = (budget - history - kept_system) // 2
-    if not 0 <= history <= cell:
+    least_system = budget // 4
+    if not 0 <= history <= (budget - history - least_system) // 2:
         raise ValueError("history may be a fifth of the budget at most")
     rows = turns.select(
         F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"),
         *([F.coalesce(tokens_col, F.lit(0)).alias("tokens")] if tokens_col else []))
     size = (F.col("tokens") if tokens_col else token_count("text")) + MARKUP_TOKENS
-    placed = _with_offsets(rows.withColumn("size", size)).withColumn("cell", F.floor(F.col("start") / cell)).select(
-        "conv", "start", "size", "cell", (2 * F.col("cell") + (F.col("size") > cell).cast("int")).alias("window"),
+    sized = rows.withColumn("size", size)
+    repeatable = (F.col("role") == "system") & (F.col("size") <= budget - 3)
+    kept = sized.where(repeatable).groupBy("conv").agg(F.min_by("size", F.struct(F.col("turn").isNull(), "turn", "text")).alias("kept"))
+    room = budget - F.greatest(F.coalesce("kept", F.lit(0)), F.lit(least_system))
+    shared = _with_offsets(sized).join(kept, "conv", "left").withColumn("back", F.least(F.lit(history), F.floor(room / 3))).withColumn(
+        "share", F.floor((room - F.col("back")) / 2))
+    placed = shared.withColumn("cell", F.floor(F.col("start") / F.col("share"))).select(
+        "conv", "start", "size", "back", "share", "cell", (2 * F.col("cell") + (F.col("size") > F.col("share")).cast("int")).alias("window"),
         escape("role").alias("role"), escape("text").alias("text"))
     own = placed.select("conv", "window", F.lit(2).alias("part"), "start", "size", "role", "text")
     windows = placed.groupBy("conv", "cell", "window").agg(F.min("start").alias("from"))
 
-    system = placed.where((F.col("role") == "system") & (F.col("size") <= kept_system)).groupBy("conv").agg(
+    system = placed.where(repeatable).groupBy("conv").agg(
         F.min(F.struct("start", "size", "role", "text")).alias("first"))
     first = windows.join(system, "conv").where("from > first.start").select("conv", "window", F.lit(0).alias("part"), "first.*")
-    reach = F.sequence(F.col("cell"), F.floor((F.col("start") + history) / cell))
+    reach = F.sequence(F.col("cell"), F.floor((F.col("start") + F.col("back")) / F.col("share")))
     earlier = (
-        placed.where((F.col("role") != "system") & (F.col("size") <= history)).drop("window").withColumn("cell", F.explode(reach))
-        .join(windows, ["conv", "cell"]).where((F.col("from") > F.col("start")) & (F.col("from") <= F.col("start") + history))
+        placed.where((F.col("role") != "system") & (F.col("size") <= F.col("back"))).drop("window").withColumn("cell", F.explode(reach))
+        .join(windows, ["conv", "cell"]).where((F.col("from") > F.col("start")) & (F.col("from") <= F.col("start") + F.col("back")))
         .select("conv", "window", F.lit(1).alias("part"), "start", "size", "role", "text")
     )
     head, tail = len(START), len(END) + 1

@@ -59,3 +59,12 @@ def test_few_rows(spark, n):
 def test_table(spark, sf0001):
     turns = spark.read.parquet(os.path.join(sf0001, "conversations.parquet"))
     assert _got(conversation_digests(chat_windows(turns))) == _wanted([tuple(r) for r in turns.collect()])
+
+
+@pytest.mark.parametrize("words,repeated", [(300, True), (380, True), (500, False)])
+def test_long_system_turns_are_repeated_where_they_fit(spark, words, repeated):
+    rows = [(1, 0, "system", "rule " * words, "x")] + [(1, t, ("user", "assistant")[t % 2], f"turn {t}", "x") for t in range(1, 40)]
+    windows = chat_windows(spark.createDataFrame(rows, SCHEMA), budget=400, history=60)
+    assert _got(conversation_digests(windows)) == _wanted(rows)
+    later = [w for w in windows.collect() if "turn 39" in w.text or "turn 9" in w.text]
+    assert all(("rule" in w.text) == repeated and (w.n_tokens <= 400 or sum(not t.repeated for t in w.turns) == 1) for w in later)
