@@ -7,6 +7,8 @@ license file in its nearest ancestor folder.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,19 +45,26 @@ def matched_statements(statements: DataFrame, known: DataFrame, similarity: floa
     """``(key, license, similarity)`` for the distinct statements ``(key, statement)`` that are near
     enough to a template.
 
-    A term's weight is its count times ``ln((n + 1) / (df + 1)) + 1``, over all statements and templates."""
+    A term's weight is its count times ``ln((n + 1) / (df + 1)) + 1`` over the ``n`` templates, so what
+    a file says is judged alike whatever other files there are.  All terms of a statement are made,
+    weighed and summed in the task that holds its text."""
     known = known.distinct().withColumn("template", F.sha2(F.concat_ws("\n", "license", "statement"), 256))
-    ours = materialize(_terms(statements, "key"), "statement-terms")
-    theirs = materialize(_terms(known, "license", "template"), "template-terms")
-    total = ours.select("key").distinct().count() + theirs.select("template").distinct().count()
-    counts = ours.select("term").unionByName(theirs.select("term")).groupBy("term").agg(F.count("*").alias("df"))
-    weights = counts.select("term", (F.log(F.lit(total + 1.0) / (F.col("df") + 1)) + 1).alias("idf"))
-    a = ours.join(weights, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    b = theirs.join(weights, "term").withColumn("v", F.col("tf") * F.col("idf"))
-    lengths = a.groupBy("key").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    others = b.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
-    dots = a.join(b, "term").groupBy("key", "license", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(lengths, "key").join(others, "template").withColumn("similarity", F.col("dot") / (F.col("length") * F.col("other")))
+    theirs = materialize(_terms(known, "template"), "template-terms")
+    total = theirs.select("template").distinct().count()
+    weights = theirs.groupBy("term").agg((F.log(F.lit(total + 1.0) / (F.count("*") + 1)) + 1).alias("idf"))
+    weighed = theirs.join(weights, "term").withColumn("v", F.col("tf") * F.col("idf"))
+    others = weighed.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("other"))
+    holders = materialize(weighed.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "v")).alias("holders")), "template-weights")
+
+    tasks = int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ours = _terms(statements.repartition(tasks, "key"), "key").join(holders, "term", "left").withColumn(
+        "w", F.col("tf") * F.coalesce("idf", F.lit(math.log(total + 1.0) + 1)))
+    itself = F.array(F.struct(F.lit("").alias("template"), F.col("w").alias("v")))
+    pairs = ours.select("key", "w", F.inline(F.when(F.col("holders").isNull(), itself).otherwise(F.concat(itself, "holders"))))
+    dots = materialize(pairs.groupBy("key", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot")), "statement-products")
+    lengths = dots.where("template = ''").select("key", F.sqrt("dot").alias("length"))
+    scored = dots.join(others, "template").join(lengths, "key").join(known.select("template", "license"), "template").withColumn(
+        "similarity", F.col("dot") / (F.col("length") * F.col("other")))
     best = scored.groupBy("key").agg(F.min(F.struct((-F.round("similarity", 9)).alias("s"), "license")).alias("best"))
     return best.select("key", "best.license", (-F.col("best.s")).alias("similarity")).where(F.col("similarity") >= similarity)
 

@@ -131,8 +131,8 @@ def test_similarities_equal_brute_force(spark):
         units[path] = {p.strip(" ") for p in parts + ([text] if re.match(LICENSE_FILE, path.split("/")[-1]) else [])}
     vectors = {u: _terms(u) for u in set().union(*units.values())}
     known = [(name, _terms(text)) for name, text in license_texts.TEMPLATES]
-    df = Counter(t for v in [*vectors.values(), *(v for _, v in known)] for t in v)
-    n = len(vectors) + len(known)
+    df = Counter(t for _, v in known for t in v)
+    n = len(known)
 
     def weigh(v):
         w = {t: c * (math.log((n + 1) / (df[t] + 1)) + 1) for t, c in v.items()}
