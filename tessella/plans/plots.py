@@ -159,21 +159,27 @@ def build_plot_index(spark: SparkSession, plot_path: str, out_dir: str) -> DataF
     return spark.read.parquet(f"{out_dir}/index")
 
 
+def _search_files(spark, search, file_name: str, plot_path: str, metadata_path: str, query_path: str, out_dir: str, k: int) -> DataFrame:
+    q = read_lines(spark, query_path, line_sep=None)
+    search_lines = q.select((F.col("line_id") + 1).alias("query_line_id"), F.lit(file_name).alias("file_name"), "value")
+    found = search(read_lines(spark, plot_path), read_lines(spark, metadata_path), search_lines, k)
+    found.withColumnRenamed("query_line_id", "line_no").write.parquet(f"{out_dir}/results")
+    return spark.read.parquet(f"{out_dir}/results")
+
+
 def run_term_search(
     spark: SparkSession, plot_path: str, metadata_path: str, query_path: str, out_dir: str, k: int = TOP_K
 ) -> DataFrame:
-    """Whole term-search job over three text files; query ids are 1-based line numbers of
-    the query file.  Results are written to ``<out_dir>/results``."""
-    plot_lines = read_lines(spark, plot_path)
-    meta_lines = read_lines(spark, metadata_path)
-    q = read_lines(spark, query_path)
-    search_lines = q.select(
-        (F.col("line_id") + 1).alias("query_line_id"), F.lit(SINGLE_TERM_FILE).alias("file_name"),
-        (F.col("line_id") + 1).cast("int").alias("line_no"), "value",
-    )
-    result = term_search_frames(plot_lines, meta_lines, search_lines, k)
-    result.write.parquet(f"{out_dir}/results")
-    return spark.read.parquet(f"{out_dir}/results")
+    """Whole term-search job over three text files: the ``k`` best plots for each line of the
+    query file, keyed by its line number from 1.  Results are written to ``<out_dir>/results``."""
+    return _search_files(spark, term_search_frames, SINGLE_TERM_FILE, plot_path, metadata_path, query_path, out_dir, k)
+
+
+def run_cosine_search(
+    spark: SparkSession, plot_path: str, metadata_path: str, query_path: str, out_dir: str, k: int = TOP_K
+) -> DataFrame:
+    """The same for lines of several terms, by cosine similarity."""
+    return _search_files(spark, cosine_search_frames, MULTI_TERM_FILE, plot_path, metadata_path, query_path, out_dir, k)
 
 
 # ---------------------------------------------------------------- table-bound queries

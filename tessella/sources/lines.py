@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = "\n") -> DataFrame:
     """Read text files as ``(line_id, value)``; ``line_id`` is the 0-based position of the
     line across the files in path-name order.
 
     ``line_sep`` defaults to ``\\n`` so that a carriage return before it stays in the value.
+    With None, a line feed, a carriage return or both together end a line.
     Partition columns of a partitioned folder (``key=value`` sub-folders) are kept.
     """
-    text = spark.read.option("lineSep", line_sep).text(path)
+    text = spark.read.text(path, lineSep=line_sep)
     extra = [c for c in text.columns if c != "value"]
     raw = (
         text.select(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tessella.functions.text import word_tokens
 from tessella.operators import similarity
 from tessella.plans import plots, plots_sql
-from tests.conftest import assert_same
+from tessella.sources.lines import write_lines
+from tests.conftest import assert_same, normalise
 
 CASES = [
     (plots.plot_records, plots_sql.PLOT_RECORDS_SQL),
@@ -160,3 +161,19 @@ def test_similar_documents_skip_common_terms(spark):
     assert {(r.id, r.other, r.score, r["rank"]) for r in similarity.most_similar(rows, 5).collect()} == wanted
     about = rows.groupBy("term").agg(F.count("*").alias("df"), F.max("weight").alias("heaviest"))
     assert similarity.candidate_pairs(similarity.split_terms(rows.join(about, "term"), 5)).count() < 300 * 299 / 10
+
+
+@pytest.mark.parametrize("job,query,file_name", [
+    (plots.run_term_search, plots.term_search, plots.SINGLE_TERM_FILE), (plots.run_cosine_search, plots.cosine_search, plots.MULTI_TERM_FILE)])
+def test_search_by_file_equals_search_by_table(spark, sf0001, tmp_path, job, query, file_name):
+    for table in ("plot_summary_lines", "movie_metadata_lines"):
+        write_lines(spark.read.parquet(f"{sf0001}/{table}.parquet"), str(tmp_path / table))
+    rows = spark.read.parquet(f"{sf0001}/search_terms.parquet").where(F.col("file_name") == file_name).orderBy("line_no", "query_line_id").collect()
+    # Every kind of line end; a lone carriage return never stands before an empty line.
+    ends = ["\r" if i % 3 == 0 and after.value else "\r\n" if i % 3 == 1 else "\n" for i, after in enumerate(rows[1:])] + ["\n"]
+    (tmp_path / "queries.txt").write_bytes("".join(r.value + end for r, end in zip(rows, ends)).encode())
+    got = job(spark, str(tmp_path / "plot_summary_lines"), str(tmp_path / "movie_metadata_lines"), str(tmp_path / "queries.txt"), str(tmp_path / "out"))
+    number = {r.query_line_id: i + 1 for i, r in enumerate(rows)}
+    assert got.columns[0] == "line_no" and got.count() > 0
+    want = [(number[r[0]], *r[1:]) for r in query(spark, sf0001).collect()]
+    assert normalise(map(tuple, got.collect())) == normalise(want)
