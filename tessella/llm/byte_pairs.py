@@ -31,8 +31,10 @@ FOLDED_BYTES = 128
 PART = 1 << 20
 RUN_BYTES = 16 << 20
 """Texts of about so many bytes share one list of distinct words; a longer list is folded less often but takes more memory."""
-ID_BITS = 20
-"""Pieces have ids below a million."""
+ID_BITS = 18
+"""Pieces have ids below 262,143."""
+PLACE_BITS = 7
+"""Bits for a place in a folded word."""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,7 +46,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def merge_table(ranks: dict[bytes, int]) -> tuple[int, int, np.ndarray]:
     """``(left, right, cells)``: a table of all pairs of pieces ``a`` and ``b`` that side by side
     form a piece.  Their key ``a << ID_BITS | b`` stands, with the id of that piece in the lower bits, in cell
-    ``key % left`` or in cell ``left + key % right`` (cuckoo hashing)."""
+    ``key % left`` or in cell ``left + key % right`` (cuckoo hashing).  Free cells hold a key
+    that no pair has."""
+    free = (1 << 3 * ID_BITS) - 1
+    if max(ranks.values()) >= (1 << ID_BITS) - 1:
+        raise ValueError(f"ids must be below {(1 << ID_BITS) - 1}")
     pairs = [(ranks[piece[:cut]] << ID_BITS | ranks[piece[cut:]], rank)
              for piece, rank in ranks.items() for cut in range(1, len(piece)) if piece[:cut] in ranks and piece[cut:] in ranks]
     entries = np.array([key << ID_BITS | rank for key, rank in pairs], np.int64)
@@ -58,7 +64,8 @@ def merge_table(ranks: dict[bytes, int]) -> tuple[int, int, np.ndarray]:
             half[at] = waiting
             waiting = np.concatenate([waiting[half[at] != waiting], evicted[evicted >= 0]])
             if not len(waiting):
-                return *sizes, np.concatenate(halves)
+                cells = np.concatenate(halves)
+                return *sizes, np.where(cells < 0, free, cells)
         left = 2 * left + 1
 
 
@@ -128,7 +135,7 @@ def _coded(ranks: dict[bytes, int], pattern: str):
                 codes = [np.concatenate([np.fromiter(map(known.__getitem__, split.findall(p)), np.int32) for p in _parts(t or "")])
                          for t in part.column("text").to_pylist()]
                 words = [w.encode() for w in known]
-                words = [[single[b] for b in w] if len(w) <= FOLDED_BYTES else merged(w, ranks) for w in words]
+                words = [[ranks[w]] if w in ranks else [single[b] for b in w] if len(w) <= FOLDED_BYTES else merged(w, ranks) for w in words]
                 ends = np.cumsum([0, *map(len, codes)]).astype(np.int32)
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_arrays(
@@ -144,22 +151,23 @@ def _bound(value: Column, body) -> Column:
 
 
 def folded(parts: Column, left: int, right: int, cells: Column) -> Column:
-    """Ids of a word from the ids of its bytes."""
-    def union(a: Column, b: Column) -> Column:
-        def entry(key: Column, at: Column) -> Column:
-            cell = F.get(cells, at.cast("int"))
-            return F.when(F.shiftright(cell, ID_BITS) == key, cell)
-
-        found = _bound(F.shiftleft(a.cast("bigint"), ID_BITS) + b, lambda key: F.coalesce(entry(key, key % left), entry(key, key % right + left)))
-        return found.bitwiseAND(F.lit((1 << ID_BITS) - 1)).cast("int")
+    """Ids of a word from the ids of its bytes.
 
+    A cell xor the key of a pair is the id of their union where the cell belongs to that pair,
+    and a larger number elsewhere, so the lesser of a pair's two cells decides.  With the place of
+    the pair in the lower bits, the least number of a word is its next merge.
+    """
     def step(now: Column, _: Column) -> Column:
-        found = F.zip_with(F.slice(now, 1, F.size(now) - 1), F.slice(now, 2, F.size(now)), union)
-        return _bound(found, lambda unions: _bound(F.array_min(unions), lambda best: F.when(best.isNull(), now).otherwise(
-            _bound(F.array_position(unions, best).cast("int"), lambda at: F.concat(F.slice(now, 1, at - 1), F.array(best), F.slice(now, at + 2, F.size(now)))))))
+        keys = F.transform(now, lambda a, i: F.shiftleft(a, ID_BITS) + F.get(now, i + 1))
+        unions = F.transform(keys, lambda key, i: F.shiftleft(F.least(
+            F.get(cells, key % left).bitwiseXOR(F.shiftleft(key, ID_BITS)),
+            F.get(cells, key % right + left).bitwiseXOR(F.shiftleft(key, ID_BITS))), PLACE_BITS) + i)
+        place = lambda best: best.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+        return _bound(F.array_min(unions), lambda best: F.when(best < 1 << ID_BITS + PLACE_BITS, F.concat(
+            F.slice(now, 1, place(best)), F.array(F.shiftright(best, PLACE_BITS)), F.slice(now, place(best) + 3, F.size(now)))).otherwise(now))
 
     return F.when((F.size(parts) < 2) | (F.size(parts) > FOLDED_BYTES), parts).otherwise(
-        F.aggregate(F.slice(parts, 2, F.size(parts)), parts, step))
+        F.aggregate(F.slice(parts, 2, F.size(parts)), parts.cast("array<bigint>"), step).cast("array<int>"))
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT) -> DataFrame:
