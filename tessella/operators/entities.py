@@ -99,7 +99,7 @@ def extract_entities_from_lines(lines: DataFrame, key: str, order: str, value: s
     first = F.array_position(F.transform("parts", lambda p: p["kept"].isNotNull()), True).cast("int")
     chains = chains.withColumn("first", first).where("first > 0")
     rest = F.transform(F.slice("parts", F.col("first") + 1, F.size("parts")), lambda p: p["whole"])
-    head = F.element_at("parts", F.col("first"))
+    head = F.get("parts", F.col("first") - 1)  # no error where a caller's filter is tried before the one above
     return alone.unionByName(chains.select(key, head["pos"].alias("pos"), F.array_join(F.concat(F.array(head["kept"]), rest), " ").alias("entity")))
 
 

@@ -38,6 +38,28 @@ def listed_counts(mentions: DataFrame, names: DataFrame) -> DataFrame:
     return ranked.select("rank", "entity", "n", "n_books")
 
 
+def name_network(mentions: DataFrame, span: int = 200) -> DataFrame:
+    """``(book_id, entity_a, entity_b, n)``: how many pairs of mentions of two different names lie at most
+    ``span`` characters apart in a book; ``entity_a`` comes first by code point.
+
+    A mention meets only those in its own stretch of ``span`` characters and the next one, so
+    no group grows with the length of a book.
+    """
+    cell = F.floor(F.col("pos") / span)
+    first = mentions.select("book_id", F.col("pos").alias("at"), F.col("entity").alias("one"), F.explode(F.array(cell, cell + 1)).alias("cell"))
+    near = first.join(mentions.withColumn("cell", cell), ["book_id", "cell"]).where(
+        (F.col("pos") > F.col("at")) & (F.col("pos") - F.col("at") <= span) & (F.col("one") != F.col("entity")))
+    return near.groupBy("book_id", F.least("one", "entity").alias("entity_a"), F.greatest("one", "entity").alias("entity_b")).agg(F.count("*").alias("n"))
+
+
+def run_name_network(spark: SparkSession, lines_path: str, out_dir: str, span: int = 200) -> DataFrame:
+    """Whole job: read book text files as ``run_entity_counts`` does and write the network of
+    names to ``<out_dir>/name_network`` (Parquet)."""
+    lines = read_lines(spark, lines_path).withColumnRenamed("line_id", "line_no")
+    name_network(mentions_from_lines(lines), span).write.parquet(f"{out_dir}/name_network")
+    return spark.read.parquet(f"{out_dir}/name_network")
+
+
 def run_entity_counts(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Whole job: read book text files as lines (one ``book_id=<id>`` folder per book,
     files in line order), count mentions, and write the ranked counts to

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tessella.functions.sampling import bernoulli_keep
 from tessella.operators import graph as g
-from tessella.operators import relational
-from tessella.session import scratch_path
+from tessella.operators import relational, trips
+from tessella.session import materialize, scratch_path
 from tessella.sources.csv import read_csv
 from tessella.sources.tables import read_table
 
@@ -217,3 +217,12 @@ def airport_graph_metrics_from_table(spark: SparkSession, base: str) -> DataFram
             "pagerank", "component", "triangles",
         )
     )
+
+
+def trips_to_hubs(spark: SparkSession, base: str) -> DataFrame:
+    """The trip with the fewest flights from every airport to each of the five with the most incoming
+    segments, and of such trips a shortest one."""
+    flown = _segments(spark, base).where("origin_airport_id != dest_airport_id and distance >= 0 and distance < double('Infinity')")
+    routes = flown.groupBy(F.col("origin_airport_id").alias("src"), F.col("dest_airport_id").alias("dst")).agg(F.min("distance").cast("double").alias("length"))
+    found = trips.fewest_steps(materialize(routes, "routes"), top_in_degree(spark, base).select(F.col("airport_id").alias("id")))
+    return found.select(F.col("id").alias("airport_id"), F.col("target").alias("hub_id"), F.col("steps").alias("flights"), F.col("length").alias("distance"), "path")

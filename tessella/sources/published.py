@@ -12,37 +12,39 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessella.sources.csv import read_csv, write_csv
 
 LOG_SCHEMA = "number bigint, version string"
 
 
-def latest_version(spark: SparkSession, folder: str) -> tuple[int, str | None]:
-    """Number and name of the newest version; ``(0, None)`` where nothing was published yet."""
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all versions in ``folder``, the newest last; none where nothing was published yet."""
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{folder}/log")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return 0, None
-    newest = log.agg(F.max(F.struct("number", "version")).alias("newest")).first().newest
-    return (newest.number, newest.version) if newest else (0, None)
+        return []
+    return [row.version for row in log.orderBy("number", "version").collect()]
+
+
+def log_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make a version that was written below ``folder`` the newest one."""
+    number = len(versions(spark, folder)) + 1
+    spark.createDataFrame([(number, version)], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{folder}/log")
 
 
 def publish_csv(result: DataFrame, folder: str) -> None:
     """Make ``result`` the content of ``folder``, as CSV with a header; text is kept as it is."""
-    spark = result.sparkSession
     version = f"version-{uuid.uuid4().hex}"
     write_csv(result, f"{folder}/{version}")
-    number, _ = latest_version(spark, folder)
-    spark.createDataFrame([(number + 1, version)], LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{folder}/log")
+    log_version(result.sparkSession, folder, version)
 
 
 def read_published_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The newest result in ``folder``."""
-    _, version = latest_version(spark, folder)
-    if version is None:
+    known = versions(spark, folder)
+    if not known:
         raise FileNotFoundError(f"nothing was published in {folder}")
-    return read_csv(spark, f"{folder}/{version}", schema=schema, multi_line=True, escape='"')
+    return read_csv(spark, f"{folder}/{known[-1]}", schema=schema, multi_line=True, escape='"')

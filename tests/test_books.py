@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import unicodedata
@@ -149,3 +150,12 @@ def test_listed_names_only(spark):
     mentions = spark.createDataFrame([(1, "Anna Kazan"), (1, "Kazan"), (2, "Kazan"), (2, "Omsk"), (2, "Then")], "book_id bigint, entity string")
     names = spark.createDataFrame([("Kazan",), ("Kazan",), ("Omsk",), ("Perm",), (None,)], "entity string")
     assert [tuple(r) for r in books.listed_counts(mentions, names).orderBy("rank").collect()] == [(1, "Kazan", 2, 2), (2, "Omsk", 1, 1)]
+
+
+def test_name_network(spark):
+    """Made-up mentions against all pairs, with names exactly at the limit and two books."""
+    rng = random.Random(8)
+    rows = [(b, pos, rng.choice(["Anna", "Anna Petrova", "Boris", "Élise"])) for b in (1, 2) for pos in rng.sample(range(3000), 120)] + [(3, 0, "Anna"), (3, 200, "Boris"), (3, 401, "Anna")]
+    want = Counter((a[0], *sorted((a[2], b[2]))) for a, b in itertools.combinations(rows, 2) if a[0] == b[0] and a[2] != b[2] and abs(a[1] - b[1]) <= 200)
+    got = books.name_network(spark.createDataFrame(rows, "book_id long, pos long, entity string")).collect()
+    assert {(r.book_id, r.entity_a, r.entity_b): r.n for r in got} == want and len(got) == len(want)
