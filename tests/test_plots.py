@@ -177,3 +177,21 @@ def test_search_by_file_equals_search_by_table(spark, sf0001, tmp_path, job, que
     assert got.columns[0] == "line_no" and got.count() > 0
     want = [(number[r[0]], *r[1:]) for r in query(spark, sf0001).collect()]
     assert normalise(map(tuple, got.collect())) == normalise(want)
+
+
+def test_documents_of_few_words_are_compared_in_blocks(spark, monkeypatch):
+    """No table of pairs is made where nearly all documents share most of their terms."""
+    rng = random.Random(2)
+    docs = {i: {f"t{n}": rng.uniform(1, 2) for n in rng.sample(range(30), 20)} for i in range(90)}  # made-up terms
+    docs = {i: {t: w / math.sqrt(sum(x * x for x in d.values())) for t, w in d.items()} for i, d in docs.items()}
+    docs |= {i + 100: docs[i] for i in range(5)}
+    rows = spark.createDataFrame([(i, t, w) for i, d in docs.items() for t, w in d.items()], "id long, term string, weight double")
+    wanted = set()
+    for i, a in docs.items():
+        scores = [(-round(sum(w * b.get(t, 0.0) for t, w in a.items()), 9), j) for j, b in docs.items() if j != i]
+        wanted |= {(i, j, -s, n + 1) for n, (s, j) in enumerate(sorted(scores)[:4])}
+    monkeypatch.setattr(similarity, "candidate_pairs", None)
+    monkeypatch.setattr(similarity, "BLOCK_DOCUMENTS", 30)
+    for frequent in (0.0, 0.5, 1.0):
+        monkeypatch.setattr(similarity, "FREQUENT", frequent)
+        assert {(r.id, r.other, r.score, r["rank"]) for r in similarity.most_similar(rows, 4).collect()} == wanted
