@@ -18,7 +18,7 @@ from tessella.functions.text import (
     ASCII_WHITESPACE, clean_text, is_stop_word, whitespace_terms, whitespace_tokens, word_tokens,
 )
 from tessella.operators import relational, similarity, sketches, tfidf
-from tessella.session import materialize
+from tessella.session import materialize, sized_tasks
 from tessella.sources import delimited
 from tessella.sources.lines import read_lines
 from tessella.sources.tables import read_table
@@ -26,6 +26,7 @@ from tessella.sources.tables import read_table
 SINGLE_TERM_FILE = "single_terms.txt"
 MULTI_TERM_FILE = "multi_terms.txt"
 TOP_K = 10
+PLOTS_PER_PARTITION = 4000
 
 
 # ---------------------------------------------------------------- DataFrame-level steps
@@ -154,8 +155,9 @@ def build_plot_index(spark: SparkSession, plot_path: str, out_dir: str) -> DataF
     ``<out_dir>/rejects``, and write the term index to ``<out_dir>/index`` (Parquet)."""
     lines = read_lines(spark, plot_path)
     delimited.plot_rejects(lines).write.parquet(f"{out_dir}/rejects")
-    index = term_index(delimited.plot_records(lines))
-    index.write.parquet(f"{out_dir}/index")
+    records = delimited.plot_records(lines)
+    with sized_tasks(spark, records.count() // PLOTS_PER_PARTITION):
+        term_index(records).write.parquet(f"{out_dir}/index")
     return spark.read.parquet(f"{out_dir}/index")
 
 

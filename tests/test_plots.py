@@ -195,3 +195,13 @@ def test_documents_of_few_words_are_compared_in_blocks(spark, monkeypatch):
     for frequent in (0.0, 0.5, 1.0):
         monkeypatch.setattr(similarity, "FREQUENT", frequent)
         assert {(r.id, r.other, r.score, r["rank"]) for r in similarity.most_similar(rows, 4).collect()} == wanted
+
+
+def test_index_uses_more_partitions_for_more_plots(spark, tmp_path, monkeypatch):
+    setting, seen, keep = "spark.sql.shuffle.partitions", [], plots.term_index
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(plots, "PLOTS_PER_PARTITION", 2)
+    monkeypatch.setattr(plots, "term_index", lambda records: seen.append(spark.conf.get(setting)) or keep(records))
+    (tmp_path / "plots.txt").write_text("".join(f"{i}\tword{i}\n" for i in range(60)))
+    assert plots.build_plot_index(spark, str(tmp_path / "plots.txt"), str(tmp_path / "out")).count() == 60
+    assert seen == ["30"] and spark.conf.get(setting) == before
