@@ -25,11 +25,15 @@ PASSAGE_WORDS = 50
 PAIRS_OF_HASHES = 8
 """Passages with a similarity of 0.8 agree in a pair with a chance of 0.64, so about one in 3,500 agrees in none."""
 HELD_KEYS = 1 << 20
+HELD_WINDOWS = 1 << 13
+"""So many windows are copied at a time, which takes about 3 MB."""
 FOUND_SHARE = 8 / 9
 """Two equally long passages that share 8/9 of their shingles have a Jaccard similarity of 0.8."""
 PART_SHARE = 1 / 2
 """Where a document has no more than half of a window, all keys of the window lead to it with a chance below one in 50,000."""
 
+NAMES = ["id", "lead", "begins", "ends", "key", "others"]
+
 
 def _minima(values: np.ndarray, span: int) -> np.ndarray:
     """The smallest of every ``span`` consecutive values."""
@@ -92,19 +96,27 @@ def _keyed(span: int):
 def shared_passages(a: pa.Array, b: pa.Array, span: int) -> tuple[np.ndarray, ...]:
     """Row numbers, first and end characters of the passages of each text in ``a`` that the text beside it in
     ``b`` has too: unions of windows of ``span`` shingles of which ``FOUND_SHARE`` occur there.
-    Then row numbers and hashes of the windows of which ``PART_SHARE`` or more occur there, but too few."""
+
+    Then row numbers and hashes of the windows of which ``PART_SHARE`` or more occur there, but too few, and
+    row numbers and hashes of shingles that ``b`` lacks in them.  Two windows that differ in no more shingles than
+    a passage may have in common one of the least missing ones, so these are taken from each window."""
     found = words(a)
     mine, theirs = shingles(found), shingles(words(b))
     none = np.zeros(0, np.int64)
     if len(mine.text) < span or not len(theirs.text):
-        return none, none, none, none, none
+        return none, none, none, none, none, none, none
     known = np.isin(within(mine.text, mine.hashes), within(theirs.text, theirs.hashes))
     total = np.concatenate([[0], np.cumsum(known)])
     met, whole = total[span:] - total[:-span], mine.text[:len(known) - span + 1] == mine.text[span - 1:]
     good = (met >= FOUND_SHARE * span) & whole
     partly = np.flatnonzero((met >= PART_SHARE * span) & whole & ~good)
+    least = int(span - FOUND_SHARE * span) + 1
+    missing = np.where(known, np.uint64(2**64 - 1), mine.hashes)
+    views = np.lib.stride_tricks.sliding_window_view(missing, span)
+    missing = np.concatenate([np.partition(views[partly[i:i + HELD_WINDOWS]], least - 1, axis=1)[:, :least].copy()
+                              for i in range(0, len(partly) or 1, HELD_WINDOWS)])
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mine.hashes))])
-    partly = mine.text[partly], mix(sums[partly + span] - sums[partly]).view(np.int64)
+    partly = mine.text[partly], mix(sums[partly + span] - sums[partly]), np.repeat(mine.text[partly], least), missing.ravel()
     depth = np.zeros(len(known) + 1, np.int64)
     depth[:len(good)] += good
     depth[span:span + len(good)] -= good
@@ -125,23 +137,34 @@ def shared_passages(a: pa.Array, b: pa.Array, span: int) -> tuple[np.ndarray, ..
 
 def _compared(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shared passages, then keys as ``_keyed`` gives them: stretches of which
+        a lead has only a part, and each such lead with a shingle that it lacks."""
         for batch in batches:
             for part in slices(batch, "text", "text_b"):
-                rows, begins, ends, partly, windows = shared_passages(part.column("text"), part.column("text_b"), span)
-                no, none = pa.nulls(len(windows), pa.int64()), pa.nulls(len(rows), pa.int64())
-                for at, columns in ((rows, [begins, ends, none]), (partly, [no, no, windows])):
-                    yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(at)), part.column("lead").take(pa.array(at)), *map(pa.array, columns)],
-                                                     ["id", "lead", "begins", "ends", "window"])
+                rows, begins, ends, partly, windows, lacking, missing = shared_passages(part.column("text"), part.column("text_b"), span)
+                ids, leads = part.column("id"), part.column("lead").to_numpy()
+                found = pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(leads[rows]), pa.array(begins), pa.array(ends)], NAMES[:4])
+                keys = _grouped(ids.to_numpy()[np.concatenate([partly, lacking])],
+                                np.concatenate([windows, mix(missing ^ mix(leads.view(np.uint64))[lacking])]))
+                for made in (found, keys):
+                    yield pa.RecordBatch.from_arrays([
+                        made.column(c) if c in made.schema.names else pa.nulls(made.num_rows, pa.list_(pa.int64()) if c == "others" else pa.int64()) for c in NAMES], NAMES)
 
     return run
 
 
 def _compare(rows: DataFrame, pairs: DataFrame, span: int) -> DataFrame:
-    """Shared passages and partly shared windows of each document and its lead, by a written table of pairs."""
+    """Shared passages of each document and its lead, by a written table of pairs, and keys to further leads."""
     leads = materialize(pairs.select("lead").distinct(), "passage-leads")
     first = named(rows.select(F.col("id").alias("lead"), F.col("text").alias("text_b")), leads, "lead")
     both = rows.join(small(pairs), "id").join(first, "lead").select("id", "lead", "text", "text_b")
-    return both.mapInArrow(_compared(span), "id bigint, lead bigint, begins bigint, ends bigint, window bigint").distinct()
+    return both.mapInArrow(_compared(span), "id bigint, lead bigint, begins bigint, ends bigint, key bigint, others array<bigint>")
+
+
+def _leads(keyed: DataFrame) -> DataFrame:
+    """Each document with the first one of every key that it has."""
+    return keyed.withColumn("lead", F.min("id").over(Window.partitionBy("key"))).where("id != lead or size(others) > 0").select(
+        F.explode(F.concat(F.array("id"), "others")).alias("id"), "lead").where("id != lead").distinct()
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -151,23 +174,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A passage has ``passage_words`` words or more, and in each stretch of that length 8/9 of
     the five-word shingles occur in the earlier document.  Each document is compared with the
     first one of every key that it has.  Where that one has only a part of a stretch, such as a
-    line found in many documents, the document is also compared with the first one that has
-    the very same stretch and was led to the same way.  Null and short texts have no passage; what a document
-    repeats from itself does not count; rows that repeat an id are one document with several texts.
+    line found in many documents, the document is also compared with the first one that has the
+    very same stretch, and with the first ones that have the same part and more of the stretch.
+    Null and short texts have no passage; what a document repeats from itself does not count; rows that repeat an id are one document with several texts.
     """
     ship_package(docs.sparkSession)
     span = passage_words - SHINGLE + 1
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("id").isNotNull())
     keyed = rows.mapInArrow(_keyed(span), "key bigint, id bigint, others array<bigint>")
-    pairs = materialize(
-        keyed.withColumn("lead", F.min("id").over(Window.partitionBy("key"))).where("id != lead or size(others) > 0")
-        .select(F.explode(F.concat(F.array("id"), "others")).alias("id"), "lead").where("id != lead").distinct(), "passage-pairs")
+    pairs = materialize(_leads(keyed), "passage-pairs")
     found = materialize(_compare(rows, pairs, span), "passages")
-    windows = found.where("window is not null").select("id", "window").distinct()
-    firsts = windows.groupBy("window").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead != last").select("window", "lead")
-    more = materialize(windows.join(firsts, "window").where("id != lead").select("id", "lead").distinct().join(pairs, ["id", "lead"], "left_anti"), "passage-pairs")
-    return found.unionByName(_compare(rows, more, span)).where("window is null").select(
-        F.col("id").alias(id_col), F.col("lead").alias("first_id"), F.col("begins").alias("begin_char"), F.col("ends").alias("end_char"))
+    more = materialize(_leads(found.where("key is not null")).join(pairs, ["id", "lead"], "left_anti"), "passage-pairs")
+    return found.unionByName(_compare(rows, more, span)).where("key is null").select(
+        F.col("id").alias(id_col), F.col("lead").alias("first_id"), F.col("begins").alias("begin_char"), F.col("ends").alias("end_char")).distinct()
 
 
 def _without(text: str | None, spans: list) -> str | None:

@@ -64,6 +64,18 @@ def test_repeats_around_a_common_line(spark):
     assert found == {(121 * k + 2 * i + 2, 121 * k + 2 * i + 1) for k in range(3) for i in range(60)}
 
 
+def test_edited_repeats_around_a_common_line(spark):
+    """As above, but one word near the edge of each repeat differs, so no whole stretch is the same."""
+    rng = random.Random(15)
+    line = _words(rng, 41)
+    texts = [" ".join(_words(rng, 40) + line + _words(rng, 40))]
+    for _ in range(400):
+        passage = _words(rng, 5) + line + _words(rng, 5)
+        texts += [" ".join(_words(rng, 20) + p + _words(rng, 20)) for p in (passage, passage[:1] + ["changed"] + passage[2:])]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert found == {(2 * i + 2, 2 * i + 1) for i in range(400)}
+
+
 def _shared_with_an_earlier(texts):
     """Documents of which 50 consecutive words stand in an earlier one, by comparing all windows."""
     seen, found = set(), set()
