@@ -1,10 +1,10 @@
-"""Exact byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Exact byte-level BPE encoding and decoding of whole texts.
 
 Texts are split into words task by task, and each run of texts keeps its distinct words once.
-Spark folds the ranked merges over the bytes of every distinct word: in each step the two
-neighbours whose union has the lowest rank become one.  The rank map is a literal of the plan,
-laid out so that a pair of neighbours is found with two array reads.  Ids of whole texts are
-then gathered from the words, so no text is shuffled.
+The ranked merges run over the bytes of all these words together: in each step the two
+neighbours of a word whose union has the lowest rank become one.  The rank map is laid out so
+that a pair of neighbours is found with two array reads.  Ids of whole texts are then gathered
+from the words, so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,15 +26,15 @@ from tessella.llm.words import slices
 from tessella.session import ship_package
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-FOLDED_BYTES = 128
-"""Folding takes time with the square of a word's length, so longer words, which are rare, are merged with a heap."""
+JOINT_BYTES = 128
+"""Merging words together takes a step for each union of the longest one, so longer words, which are rare, are merged with a heap."""
 PART = 1 << 20
 RUN_BYTES = 16 << 20
-"""Texts of about so many bytes share one list of distinct words; a longer list is folded less often but takes more memory."""
+"""Texts of about so many bytes share one list of distinct words; a longer list is merged less often but takes more memory."""
 ID_BITS = 18
 """Pieces have ids below 262,143."""
-PLACE_BITS = 7
-"""Bits for a place in a folded word."""
+PLACE_BITS = 40
+"""Bits for a place in the joined words."""
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -124,67 +124,91 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _coded(ranks: dict[bytes, int], pattern: str):
+def unions(left_ids: np.ndarray, right_ids: np.ndarray, table: tuple[int, int, np.ndarray]) -> np.ndarray:
+    """The id of the piece that each pair of neighbours forms, or a number of ``1 << ID_BITS`` or more.
+
+    A cell xor the key of a pair is the id of their union where the cell belongs to that pair,
+    and a larger number elsewhere, so the lesser of a pair's two cells decides."""
+    left, right, cells = table
+    keys = left_ids << ID_BITS | right_ids
+    return np.minimum(cells[keys % left] ^ keys << ID_BITS, cells[keys % right + left] ^ keys << ID_BITS).clip(max=1 << ID_BITS)
+
+
+def merged_together(ids: np.ndarray, sizes: np.ndarray, table: tuple[int, int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of many words in a row and how many each has, from the ids and numbers of their bytes.
+
+    Every step makes the lowest-ranked union of each word, the leftmost of equal ones, and sets
+    aside the words that have none."""
+    none = 1 << ID_BITS
+    out, at, word = np.full(len(ids), -1, np.int64), np.arange(len(ids)), np.repeat(np.arange(len(sizes)), sizes)
+    ids, union = ids.astype(np.int64), np.full(len(ids), none)
+    inner = np.flatnonzero(word[1:] == word[:-1])
+    union[inner] = unions(ids[inner], ids[inner + 1], table)
+    while len(ids):
+        heads = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+        best = np.minimum.reduceat(union << PLACE_BITS | np.arange(len(ids)), heads)
+        open_ = best >> PLACE_BITS < none
+        place = best[open_] & (1 << PLACE_BITS) - 1
+        ids[place] = union[place]
+        kept = np.repeat(open_, np.diff(heads, append=len(ids)))
+        out[at[~kept]] = ids[~kept]
+        kept[place + 1] = False
+        moved = (np.cumsum(kept) - 1)[place]
+        ids, at, word, union = ids[kept], at[kept], word[kept], union[kept]
+        for i in (moved, moved[moved > 0] - 1):
+            inside = i + 1 < len(ids)
+            inside[inside] = word[i[inside]] == word[i[inside] + 1]
+            union[i[~inside]] = none
+            i = i[inside]
+            union[i] = unions(ids[i], ids[i + 1], table)
+    made = out >= 0
+    return out[made], np.bincount(np.repeat(np.arange(len(sizes)), sizes)[made], minlength=len(sizes))
+
+
+def _word_ids(words: list[bytes], ranks: dict[bytes, int], table: tuple[int, int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words in a row, and how many each has."""
+    single = np.array([ranks[bytes([b])] for b in range(256)])
+    ready = {i: [ranks[w]] if w in ranks else merged(w, ranks) for i, w in enumerate(words) if w in ranks or len(w) > JOINT_BYTES}
+    rest = [i for i in range(len(words)) if i not in ready]
+    ids, counts = merged_together(single[np.frombuffer(b"".join(words[i] for i in rest), np.uint8)], np.array([len(words[i]) for i in rest], np.int64), table)
+    sizes = np.zeros(len(words), np.int64)
+    sizes[rest] = counts
+    sizes[list(ready)] = [len(v) for v in ready.values()]
+    joint = np.ones(len(words), bool)
+    joint[list(ready)] = False
+    joint = np.repeat(joint, sizes)
+    flat = np.empty(len(joint), np.int32)
+    flat[joint], flat[~joint] = ids, [x for v in ready.values() for x in v]
+    return flat, sizes
+
+
+def _encoded(ranks: dict[bytes, int], pattern: str):
+    table = merge_table(ranks)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each run of texts: their ids, the words of each as numbers, and the distinct
-        words as lists of the ids of their bytes."""
-        split, single = regex.compile(pattern), [ranks[bytes([b])] for b in range(256)]
+        split = regex.compile(pattern)
         for joined in _joined(batches):
             for part in slices(joined, "text", size=RUN_BYTES):
                 known = defaultdict(count().__next__)
                 codes = [np.concatenate([np.fromiter(map(known.__getitem__, split.findall(p)), np.int32) for p in _parts(t or "")])
                          for t in part.column("text").to_pylist()]
-                words = [w.encode() for w in known]
-                words = [[ranks[w]] if w in ranks else [single[b] for b in w] if len(w) <= FOLDED_BYTES else merged(w, ranks) for w in words]
-                ends = np.cumsum([0, *map(len, codes)]).astype(np.int32)
-                whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                yield pa.RecordBatch.from_arrays(
-                    [whole(part.column("id")), whole(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(codes)))), whole(pa.array(words, pa.list_(pa.int32())))],
-                    ["id", "codes", "words"])
+                flat, sizes = _word_ids([w.encode() for w in known], ranks, table)
+                begins = np.cumsum(sizes) - sizes
+                found = [flat[np.repeat(begins[c] - np.cumsum(sizes[c]) + sizes[c], sizes[c]) + np.arange(sizes[c].sum())] for c in codes]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))], ["id", "ids"])
 
     return run
 
 
-def _bound(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def folded(parts: Column, left: int, right: int, cells: Column) -> Column:
-    """Ids of a word from the ids of its bytes.
-
-    A cell xor the key of a pair is the id of their union where the cell belongs to that pair,
-    and a larger number elsewhere, so the lesser of a pair's two cells decides.  With the place of
-    the pair in the lower bits, the least number of a word is its next merge.
-    """
-    def step(now: Column, _: Column) -> Column:
-        keys = F.transform(now, lambda a, i: F.shiftleft(a, ID_BITS) + F.get(now, i + 1))
-        unions = F.transform(keys, lambda key, i: F.shiftleft(F.least(
-            F.get(cells, key % left).bitwiseXOR(F.shiftleft(key, ID_BITS)),
-            F.get(cells, key % right + left).bitwiseXOR(F.shiftleft(key, ID_BITS))), PLACE_BITS) + i)
-        place = lambda best: best.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
-        return _bound(F.array_min(unions), lambda best: F.when(best < 1 << ID_BITS + PLACE_BITS, F.concat(
-            F.slice(now, 1, place(best)), F.array(F.shiftright(best, PLACE_BITS)), F.slice(now, place(best) + 3, F.size(now)))).otherwise(now))
-
-    return F.when((F.size(parts) < 2) | (F.size(parts) > FOLDED_BYTES), parts).otherwise(
-        F.aggregate(F.slice(parts, 2, F.size(parts)), parts.cast("array<bigint>"), step).cast("array<int>"))
-
-
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT) -> DataFrame:
     """``(id, ids)``: the ids of each whole text, each match of ``pattern`` encoded by itself,
     without special tokens.  A null or empty text has an empty list, a null id stays, and rows
     that repeat an id stay rows of their own.  Other columns are left out."""
     ship_package(docs.sparkSession)
-    ranks = read_ranks(ranks_path)
-    left, right, cells = merge_table(ranks)
-    kind = docs.schema[id_col].dataType
-    coded = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(_coded(ranks, pattern), T.StructType([
-        T.StructField("id", T.ArrayType(kind)), T.StructField("codes", T.ArrayType(T.ArrayType(T.IntegerType()))),
-        T.StructField("words", T.ArrayType(T.ArrayType(T.IntegerType())))]))
-    cells = F.split(F.lit(" ".join(map(str, cells))), " ").cast("array<bigint>")
-    rows = _bound(_bound(cells, lambda table: F.transform("words", lambda w: folded(w, left, right, table))), lambda words: F.zip_with("id", "codes", lambda i, text: F.struct(
-        i.alias(id_col), F.flatten(F.transform(text, lambda w: F.get(words, w))).alias("ids"))))
-    return coded.select(F.inline(rows))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    return rows.mapInArrow(_encoded(read_ranks(ranks_path), pattern), schema).withColumnRenamed("id", id_col)
 
 
 def decode(df: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str = "bytes") -> DataFrame:

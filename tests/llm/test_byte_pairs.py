@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -42,6 +43,16 @@ def test_round_trip(spark, path, library):
     assert all(got[f"t{i}"] == [(library.encode_ordinary(t), t.encode())] for i, t in enumerate(texts) if i)
 
 
+def test_words_merged_together(path):
+    """Made-up words, among them repeated letters, whose unions overlap."""
+    ranks, rng = byte_pairs.read_ranks(path), random.Random(5)
+    words = [bytes(rng.choices(b"aaaeinst \xc3\xa9\n", k=rng.randint(1, 40))) for _ in range(3000)] + [b"a" * 128, b"\xff"]
+    ids, sizes = byte_pairs.merged_together(
+        np.array([ranks[bytes([b])] for w in words for b in w]), np.array([len(w) for w in words]), byte_pairs.merge_table(ranks))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [byte_pairs.merged(w, ranks) for w in words]
+    assert [len(x) for x in byte_pairs._word_ids([], ranks, byte_pairs.merge_table(ranks))] == [0, 0]
+
+
 def test_parts_of_a_long_text(spark, path, library, monkeypatch):
     monkeypatch.setattr(byte_pairs, "PART", 50)
     rng = random.Random(4)
