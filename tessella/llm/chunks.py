@@ -18,14 +18,15 @@ KEPT = 200_000
 
 
 class Vocabulary(NamedTuple):
-    """Ordinary pieces with their ids and scores, ids of the 256 byte pieces, and all pieces
-    by id as the bytes that they stand for."""
+    """Ordinary pieces with their ids and scores, ids of the 256 byte pieces, all pieces
+    by id as the bytes that they stand for, and for the last byte of a character and the first byte
+    of the next one whether any piece holds them side by side."""
 
     scores: dict[str, float]
     ids: dict[str, int]
     byte_ids: list[int]
     surface: list[bytes]
-    cuts: bool
+    joined: np.ndarray
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -48,8 +49,12 @@ def read_vocabulary(path: str) -> Vocabulary:
             surface.append(p.piece.replace(SPACE, " ").encode())
         else:
             surface.append(model.trainer_spec.unk_surface.encode() if p.type == kind.UNKNOWN else b"")
-    cuts = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in scores)
-    return Vocabulary(scores, ids, byte_ids, surface, cuts)
+    joined = np.zeros((256, 256), bool)
+    for piece in scores:
+        characters = [c.encode() for c in piece.replace(SPACE, " ")]
+        for a, b in zip(characters, characters[1:]):
+            joined[a[-1], b[0]] = True
+    return Vocabulary(scores, ids, byte_ids, surface, joined)
 
 
 class Chunks(NamedTuple):
@@ -60,20 +65,17 @@ class Chunks(NamedTuple):
     first: np.ndarray
 
 
-def chunks(texts: pa.Array, cuts: bool = True) -> Chunks:
+def chunks(texts: pa.Array, joined: np.ndarray) -> Chunks:
     """Chunks of each text with the leading space added; an empty or null text has none.
 
-    A chunk begins at a run of spaces, and each line break is a chunk.  The character that
-    marks spaces in pieces counts as a space.
+    A chunk ends between two characters that no piece holds side by side, as ``joined`` tells by
+    their bytes.  The character that marks spaces in pieces counts as a space.
     """
     texts = pc.replace_substring(pc.fill_null(texts, "").cast(pa.large_string()), SPACE, " ")
     empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
     data, offsets = text_bytes(pc.if_else(pa.array(empty), pa.scalar("", texts.type), pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type))))
     begins = np.zeros(len(data), bool)
-    if cuts and len(data):
-        space, line = data == 32, data == 10
-        begins = line.copy()
-        begins[1:] |= (space[1:] & ~space[:-1]) | line[:-1]
+    begins[1:] = ((data[1:] & 0xC0) != 0x80) & ~joined[data[:-1], data[1:]]
     begins[offsets[:-1][~empty]] = True
     begins = np.flatnonzero(begins)
     ends = pa.py_buffer(np.append(begins, len(data)).astype(np.int64))

@@ -9,6 +9,7 @@ Positions from which no such sequence was found are marked, so each is given up
 from __future__ import annotations
 
 import functools
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -30,10 +31,11 @@ class Encoder:
         self.vocabulary = vocabulary
         self.known: dict[str, list[int]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.characters = frozenset(p for p in vocabulary.scores if len(p) == 1)
         self.matches = ahocorasick.Automaton()
         for piece in vocabulary.scores:
             if self.merged(piece) == [piece]:
-                self.matches.add_word(piece, piece)
+                self.matches.add_word(piece, (len(piece) - 1, piece))
         self.matches.make_automaton()
         self.shorter = {}
         for piece in self.matches:
@@ -63,23 +65,24 @@ class Encoder:
 
     def backtracked(self, text: str) -> list[str]:
         """The BPE pieces of a text whose characters are all in the vocabulary."""
-        longest: list[str | None] = [None] * (len(text) + 1)
-        for end, piece in self.matches.iter(text):
-            start = end + 1 - len(piece)
-            if longest[start] is None or len(piece) > len(longest[start]):
-                longest[start] = piece
-        failed, pieces, at, piece = bytearray(len(text) + 1), [], 0, longest[0]
-        while at < len(text):
-            while piece is not None and (failed[at + len(piece)] or pieces and not self.fits(pieces[-1], piece)):
+        size, fits = len(text), self.pairs.get
+        longest: list[str | None] = [None] * (size + 1)
+        for end, (back, piece) in self.matches.iter(text):  # by end, so the last match from a position is its longest
+            longest[end - back] = piece
+        failed, pieces, at, piece, last = bytearray(size + 1), [], 0, longest[0], None
+        while at < size:
+            while piece is not None and (failed[at + len(piece)] or last is not None and not (
+                    found if (found := fits((last, piece))) is not None else self.fits(last, piece))):
                 piece = self.shorter[piece]
             if piece is not None:
                 pieces.append(piece)
                 at += len(piece)
-                piece = longest[at]
+                last, piece = piece, longest[at]
             else:
                 failed[at] = 1
                 piece = pieces.pop()
                 at -= len(piece)
+                last = pieces[-1] if pieces else None
         return pieces
 
     def encode(self, chunk: str) -> list[int]:
@@ -87,18 +90,17 @@ class Encoder:
         if ids is None:
             if len(self.known) > KEPT:
                 self.known.clear()
-            text, scores, ids, start = chunk.replace(" ", SPACE), self.vocabulary.scores, [], 0
-            for i, c in enumerate(text + "\0"):
-                if i == len(text) or c not in scores:
-                    ids += [self.vocabulary.ids[p] for p in self.backtracked(text[start:i])]
-                    start = i + 1
-                    if i < len(text):
-                        ids += [self.vocabulary.byte_ids[b] for b in c.encode()]
+            text, ids = chunk.replace(" ", SPACE), []
+            for known, run in [(True, text)] if self.characters.issuperset(text) else groupby(text, self.characters.__contains__):
+                if known:
+                    ids += map(self.vocabulary.ids.__getitem__, self.backtracked("".join(run)))
+                else:
+                    ids += map(self.vocabulary.byte_ids.__getitem__, "".join(run).encode())
             self.known[chunk] = ids
         return ids
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        found = chunks(texts, self.vocabulary.cuts)
+        found = chunks(texts, self.vocabulary.joined)
         return gathered([self.encode(c) for c in found.distinct], found)
 
 

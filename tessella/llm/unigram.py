@@ -60,7 +60,7 @@ class Counter:
         return found
 
     def count(self, texts: pa.Array) -> pa.Array:
-        found = chunks(texts, self.vocabulary.cuts)
+        found = chunks(texts, self.vocabulary.joined)
         best = np.array([self.best(c) for c in found.distinct]).reshape(-1, 2)[found.codes]
         text = np.repeat(np.arange(len(texts)), np.diff(found.first))
         score, n = (np.bincount(text, best[:, i], minlength=len(texts)) for i in (0, 1))

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from tessella.llm import pieces
+from tessella.llm.chunks import SPACE, chunks, read_vocabulary
 from tessella.llm.queries import tokenizer_path
 
 
@@ -36,6 +38,16 @@ def test_round_trip(spark, library):
     assert [got[i][1] for i in range(len(texts))] == [library.decode(x) for x in wanted]
 
 
+def test_chunks_end_where_no_piece_reaches_across():
+    vocabulary = read_vocabulary(tokenizer_path())
+    found = chunks(pa.array(["(the end), the\nend", None]), vocabulary.joined)
+    cut = [found.distinct[i] for i in found.codes]
+    assert "".join(cut) == " (the end), the\nend" and found.first.tolist() == [0, len(cut), len(cut)]
+    assert cut.count("the") + cut.count(" the") == 2 and "\n" in cut
+    borders = {(a[-1], b[0]) for a, b in zip(cut, cut[1:])}
+    assert not any((a + b).replace(" ", SPACE) in piece for a, b in borders for piece in vocabulary.scores)
+
+
 def test_documents(spark, library, sf0001):
     rows = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     for r in pieces.encode(rows, tokenizer_path()).collect():
