@@ -17,6 +17,12 @@ KEPT = 200_000
 """Chunks whose results a worker keeps; when full, it forgets them all and starts again."""
 
 
+WORDS = np.ones((256, 256), bool)
+"""Cuts texts before each run of spaces and around each line break."""
+WORDS[:, 32], WORDS[32, 32] = False, True
+WORDS[:, 10] = WORDS[10] = False
+
+
 class Vocabulary(NamedTuple):
     """Ordinary pieces with their ids and scores, ids of the 256 byte pieces, all pieces
     by id as the bytes that they stand for, and for the last byte of a character and the first byte
@@ -65,7 +71,7 @@ class Chunks(NamedTuple):
     first: np.ndarray
 
 
-def chunks(texts: pa.Array, joined: np.ndarray) -> Chunks:
+def chunks(texts: pa.Array, joined: np.ndarray = WORDS) -> Chunks:
     """Chunks of each text with the leading space added; an empty or null text has none.
 
     A chunk ends between two characters that no piece holds side by side, as ``joined`` tells by
